@@ -67,3 +67,42 @@ def serial_apply(base: pd.DataFrame, log: pd.DataFrame, key: str, columns: list[
             elif r["_op"] == "D":
                 state.pop(k, None)
     return state
+
+
+def serial_history(base: pd.DataFrame, log: pd.DataFrame, key: str, columns: list[str], limits: dict[str, int]):
+    """(versions, noop) from the same loop: versions as (key, version, from_seq, to_seq) and per-column
+    [assignments, unchanged] counts of applied updates."""
+    log = log.copy()
+    log["__upd"] = log["_updated"].map(lambda a: "\u0001".join(a) if a is not None else None)
+    verdict = message_reasons(log, key, limits)
+    rows = log.drop_duplicates(subset=[c for c in log.columns if c != "_updated"])
+    state = {r[key]: {c: _cell(r[c]) for c in columns} for r in base.to_dict("records")}
+    open_v = {k: [k, 1, None, None] for k in state}
+    versions, count = [], {k: 1 for k in state}
+    noop = {c: [0, 0] for c in columns if c != key}
+    for (pub, seq), g in sorted(rows.groupby(["_pub", "_seq"], dropna=False), key=lambda kv: (kv[0][1], kv[0][0])):
+        if verdict[(pub, seq)] is not None:
+            continue
+        for r in g.to_dict("records"):
+            k = r[key]
+            if r["_op"] == "I" and k not in state:
+                state[k] = {c: _cell(r[c]) for c in columns}
+                count[k] = count.get(k, 0) + 1
+                open_v[k] = [k, count[k], seq, None]
+            elif r["_op"] == "U" and k in state:
+                for c in r["_updated"]:
+                    if c in state[k] and c != key:
+                        noop[c][0] += 1
+                        if _same(state[k][c], _cell(r[c])):
+                            noop[c][1] += 1
+                        state[k][c] = _cell(r[c])
+                open_v[k][3] = seq
+                versions.append(tuple(open_v[k]))
+                count[k] += 1
+                open_v[k] = [k, count[k], seq, None]
+            elif r["_op"] == "D" and k in state:
+                state.pop(k)
+                open_v[k][3] = seq
+                versions.append(tuple(open_v.pop(k)))
+    versions += [tuple(v) for v in open_v.values()]
+    return versions, noop
