@@ -114,3 +114,9 @@ def dead_letter_changes(spark: SparkSession, root: str) -> DataFrame:
     rows = log.dropDuplicates().join(rejected, ["_pub", "_seq"], "left_semi")
     write_dead_letters(change_dead_letters(rows, verdicts, 0), dead_path)
     return message_summary(spark.read.parquet(dead_path))
+
+
+def reject_invalid_messages(spark: SparkSession, root: str) -> DataFrame:
+    """One verdict per invoice change message: distinct rows, accepted, and the first reason that applies."""
+    from relaytide.operators.validate import message_verdicts
+    return message_verdicts(read_table(spark, root, "invoice_changes"), INVOICES)
