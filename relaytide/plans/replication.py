@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from relaytide.operators.apply import apply_changes, apply_only, as_of
 from relaytide.operators.capture import diff_images
-from relaytide.operators.validate import split_messages
+from relaytide.operators.validate import message_verdicts, split_messages
 from relaytide.session import run_dir
 from relaytide.sources import storage
 from relaytide.sources.deadletter import change_dead_letters, message_summary, write_dead_letters
@@ -34,13 +34,16 @@ def replicate(spark: SparkSession, base: DataFrame, log: DataFrame, spec: TableS
     dead_path = f"{out}/dead_letters"
     version = storage.version_path(f"{out}/replica", batch + 1)
     if not storage.is_committed(spark, version):
-        accepted, verdicts = split_messages(log, spec)
-        storage.write_once(verdicts, verdict_path)
+        # The distinct log is staged once and read back by all three steps below.
+        distinct_path = f"{out}/distinct_log/batch={batch}"
+        storage.write_once(log.dropDuplicates(), distinct_path)
+        distinct = spark.read.schema(log.schema).parquet(distinct_path)
+        storage.write_once(message_verdicts(distinct, spec), verdict_path)
         verdicts = spark.read.parquet(verdict_path)
         rejected = verdicts.filter(~F.col("accepted")).select("_pub", "_seq")
-        rejected_rows = log.dropDuplicates().join(rejected, ["_pub", "_seq"], "left_semi")
+        rejected_rows = distinct.join(rejected, ["_pub", "_seq"], "left_semi")
         write_dead_letters(change_dead_letters(rejected_rows, verdicts, batch), dead_path)
-        accepted = log.dropDuplicates().join(rejected, ["_pub", "_seq"], "left_anti")
+        accepted = distinct.join(rejected, ["_pub", "_seq"], "left_anti")
         storage.write_once(apply_changes(base, accepted, spec), version)
     dead = spark.read.parquet(dead_path).filter(F.col("batch") == batch)
     return spark.read.schema(spec.schema).parquet(version), dead
