@@ -49,7 +49,18 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+# Bumped whenever a job's output format or meaning changes, so committed output
+# of an older release is never taken for this release's work.
+OUTPUT_FORMAT = "2"
+RUN_TAG = "spark.relaytide.runTag"
+
+
 def run_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """Deterministic output folder of one job over given inputs, so a rerun finds its own work."""
-    digest = hashlib.sha1("|".join((job,) + inputs).encode()).hexdigest()[:16]
+    """Deterministic output folder of one job over given inputs, so a rerun finds its own work.
+
+    Setting ``spark.relaytide.runTag`` starts a separate line of runs (a new
+    folder) without touching earlier output.
+    """
+    tag = spark.conf.get(RUN_TAG, "")
+    digest = hashlib.sha1("|".join((job, OUTPUT_FORMAT, tag) + inputs).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/relaytide/{job}/{digest}"
