@@ -4,9 +4,17 @@ Presence before each change follows from running maxima: a key is present
 when the latest insert seen so far comes after the latest delete (the replica
 row counts as an insert before everything). From that, each change is known
 to be applied or a no-op, and every column's value after a change is the
-latest applied assignment of it. All of this is window functions over one
-sort per key; the output itself has one row per version, so it is as large as
-the applied part of the log.
+latest applied assignment of it.
+
+These are prefix scans in key order. A key that holds a large share of the
+log must not be scanned by one task, so the hottest keys (a bounded top-k)
+are cut into contiguous ``_seq`` ranges ("segments") of about
+``segment_rows`` events; every other key is one segment. Each segment is
+scanned by its own window, and what a segment needs from the segments before
+it (latest insert and delete, versions started, latest value per column, the
+next applied change after it) is carried through a small table with one row
+per segment. The output has one row per version, as large as the applied part
+of the log.
 """
 
 from __future__ import annotations
@@ -15,27 +23,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relaytide.operators.apply import _before_everything, order_token
+from relaytide.plans.skew import HOT_KEY_LIMIT
 from relaytide.spec import DELETE, INSERT, OP, SEQ, UPDATE, UPDATED, TableSpec
 
-_O = "__rt_o"
+_O, _SEG = "__rt_o", "__rt_seg"
+SEGMENT_ROWS = 1_000_000
 
 
-def applied_events(replica: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """Replica rows (as inserts before everything) and change rows, with ``applied`` and per-column values after."""
+def _events(replica: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
     key, vals = list(spec.key), spec.values
     base = replica.select(*key, F.lit(INSERT).alias(OP), F.lit(None).cast("long").alias(SEQ),
                           F.array(*[F.lit(c) for c in vals]).cast("array<string>").alias(UPDATED),
                           _before_everything().alias(_O), *vals)
     log = changes.select(*key, OP, F.col(SEQ).cast("long").alias(SEQ), UPDATED, order_token().alias(_O), *vals)
-    ev = base.unionByName(log)
-    w = Window.partitionBy(*key).orderBy(_O)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    prev_i = F.max(F.when(F.col(OP) == INSERT, F.col(_O))).over(before)
-    prev_d = F.max(F.when(F.col(OP) == DELETE, F.col(_O))).over(before)
-    present = prev_i.isNotNull() & (prev_d.isNull() | (prev_i > prev_d))
-    applied = (((F.col(OP) == INSERT) & ~present)
-               | (F.col(OP).isin(UPDATE, DELETE) & present))
-    return ev.withColumn("__rt_present", present).withColumn("applied", applied)
+    return base.unionByName(log)
+
+
+def _segmented(ev: DataFrame, key: list[str], segment_rows: int, hot_limit: int) -> DataFrame:
+    """Adds ``__rt_seg``: 0 for ordinary keys; contiguous ``_seq`` ranges of about ``segment_rows`` for hot keys."""
+    stats = ev.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.min(SEQ).alias("lo"), F.max(SEQ).alias("hi"))
+    hot = (stats.filter(F.col("n") > segment_rows).orderBy(F.col("n").desc()).limit(hot_limit)
+           .select(*key, "lo", ((F.col("hi") - F.col("lo") + 1) / F.ceil(F.col("n") / segment_rows)).alias("w")))
+    tagged = ev.join(F.broadcast(hot), key, "left")
+    seg = F.when(F.col("w").isNull() | F.col(SEQ).isNull(), F.lit(0)).otherwise(
+        F.floor((F.col(SEQ) - F.col("lo")) / F.col("w")).cast("long") + 1)
+    return tagged.withColumn(_SEG, seg).drop("lo", "w")
 
 
 def _assigns(c: str) -> Column:
@@ -43,36 +55,83 @@ def _assigns(c: str) -> Column:
                                | ((F.col(OP) == UPDATE) & F.coalesce(F.array_contains(UPDATED, c), F.lit(False))))
 
 
-def versions(replica: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
+def _last(c: str) -> str:
+    return f"__rt_last_{c}"
+
+
+def applied_events(replica: DataFrame, changes: DataFrame, spec: TableSpec, segment_rows: int = SEGMENT_ROWS,
+                   hot_limit: int = HOT_KEY_LIMIT) -> DataFrame:
+    """Every event (replica rows first) with ``applied`` and, carried in from earlier segments of its key:
+    versions started, latest assignment per column, and the next applied change after the segment."""
+    key, vals = list(spec.key), spec.values
+    segkey = key + [_SEG]
+    ev = _segmented(_events(replica, changes, spec), key, segment_rows, hot_limit)
+
+    # Pass 1: latest insert / delete before each segment.
+    per_seg = ev.groupBy(*segkey).agg(F.max(F.when(F.col(OP) == INSERT, F.col(_O))).alias("i"),
+                                      F.max(F.when(F.col(OP) == DELETE, F.col(_O))).alias("d"))
+    earlier = Window.partitionBy(*key).orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
+    carry1 = per_seg.select(*segkey, F.max("i").over(earlier).alias("ci"), F.max("d").over(earlier).alias("cd"))
+    ev = ev.join(carry1, segkey)
+
+    inside = Window.partitionBy(*segkey).orderBy(_O)
+    before = inside.rowsBetween(Window.unboundedPreceding, -1)
+    prev_i = F.greatest(F.col("ci"), F.max(F.when(F.col(OP) == INSERT, F.col(_O))).over(before))
+    prev_d = F.greatest(F.col("cd"), F.max(F.when(F.col(OP) == DELETE, F.col(_O))).over(before))
+    present = prev_i.isNotNull() & (prev_d.isNull() | (prev_i > prev_d))
+    applied = ((F.col(OP) == INSERT) & ~present) | (F.col(OP).isin(UPDATE, DELETE) & present)
+    ev = ev.withColumn("applied", applied).filter("applied").drop("ci", "cd")
+
+    # Pass 2: per segment, versions started, latest assignment per column, first applied position.
+    per_seg2 = ev.groupBy(*segkey).agg(
+        F.count(F.when(F.col(OP) != DELETE, 1)).alias("starts"),
+        F.min(F.struct(_O, SEQ)).alias("first"),
+        *[F.max(F.when(_assigns(c), F.struct(F.col(_O).alias("o"), F.col(c).alias("v")))).alias(_last(c))
+          for c in vals])
+    later = Window.partitionBy(*key).orderBy(_SEG).rowsBetween(1, Window.unboundedFollowing)
+    carry2 = per_seg2.select(
+        *segkey, F.coalesce(F.sum("starts").over(earlier), F.lit(0)).alias("starts_before"),
+        F.min("first").over(later)[SEQ].alias("next_after"),
+        *[F.max(_last(c)).over(earlier).alias(_last(c)) for c in vals])
+    return ev.join(carry2, segkey)
+
+
+def versions(replica: DataFrame, changes: DataFrame, spec: TableSpec, segment_rows: int = SEGMENT_ROWS,
+             hot_limit: int = HOT_KEY_LIMIT) -> DataFrame:
     """One row per version: key, version, valid_from_seq, valid_to_seq, is_current and the row's values."""
     key, vals = list(spec.key), spec.values
-    ev = applied_events(replica, changes, spec).filter("applied")
-    w = Window.partitionBy(*key).orderBy(_O)
+    ev = applied_events(replica, changes, spec, segment_rows, hot_limit)
+    w = Window.partitionBy(*key, _SEG).orderBy(_O)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     starts = F.col(OP) != DELETE
-    values = [F.last(F.when(_assigns(c), F.struct(F.col(c).alias("v"))), ignorenulls=True).over(upto)["v"].alias(c)
-              for c in vals]
-    ended_by = F.lead(SEQ).over(w)
-    out = ev.select(*key, OP, SEQ, starts.alias("__rt_start"),
-                    F.sum(starts.cast("int")).over(upto).alias("version"), ended_by.alias("valid_to_seq"), *values)
+
+    def value(c: str) -> Column:
+        here = F.max(F.when(_assigns(c), F.struct(F.col(_O).alias("o"), F.col(c).alias("v")))).over(upto)
+        return F.greatest(F.col(_last(c)), here)["v"].alias(c)
+
+    out = ev.select(*key, SEQ, starts.alias("__rt_start"),
+                    (F.col("starts_before") + F.sum(starts.cast("int")).over(upto)).alias("version"),
+                    F.coalesce(F.lead(SEQ).over(w), F.col("next_after")).alias("valid_to_seq"),
+                    *[value(c) for c in vals])
     return out.filter("__rt_start").select(
         *key, F.col("version").cast("int"), F.col(SEQ).alias("valid_from_seq"), "valid_to_seq",
         F.col("valid_to_seq").isNull().alias("is_current"), *vals)
 
 
-def noop_assignments(replica: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
+def noop_assignments(replica: DataFrame, changes: DataFrame, spec: TableSpec, segment_rows: int = SEGMENT_ROWS,
+                     hot_limit: int = HOT_KEY_LIMIT) -> DataFrame:
     """Per non-key column: applied update assignments, and how many left the value as it was."""
     key, vals = list(spec.key), spec.values
-    ev = applied_events(replica, changes, spec).filter("applied")
-    before = Window.partitionBy(*key).orderBy(_O).rowsBetween(Window.unboundedPreceding, -1)
+    ev = applied_events(replica, changes, spec, segment_rows, hot_limit)
+    before = Window.partitionBy(*key, _SEG).orderBy(_O).rowsBetween(Window.unboundedPreceding, -1)
     cols = []
     for c in vals:
-        prev = F.last(F.when(_assigns(c), F.struct(F.col(c).alias("v"))), ignorenulls=True).over(before)["v"]
+        here = F.max(F.when(_assigns(c), F.struct(F.col(_O).alias("o"), F.col(c).alias("v")))).over(before)
+        prev = F.greatest(F.col(_last(c)), here)["v"]
         is_assign = (F.col(OP) == UPDATE) & F.coalesce(F.array_contains(UPDATED, c), F.lit(False))
         cols += [is_assign.alias(f"a\u0001{c}"), (is_assign & F.col(c).eqNullSafe(prev)).alias(f"u\u0001{c}")]
-    flags = ev.select(*cols)
-    totals = flags.agg(*[F.count(F.when(F.col(f"`{k}\u0001{c}`"), 1)).alias(f"{k}\u0001{c}")
-                         for c in vals for k in ("a", "u")])
+    totals = ev.select(*cols).agg(*[F.count(F.when(F.col(f"`{k}\u0001{c}`"), 1)).alias(f"{k}\u0001{c}")
+                                    for c in vals for k in ("a", "u")])
     pairs = [F.struct(F.lit(c).alias("column_name"), F.col(f"`a\u0001{c}`").alias("assignments"),
                       F.col(f"`u\u0001{c}`").alias("unchanged")) for c in vals]
     return totals.select(F.explode(F.array(*pairs)).alias("x")).select("x.*")

@@ -105,3 +105,15 @@ def test_history_matches_serial_loop(spark, small):
     assert got == want
     n = {r.column_name: (r.assignments, r.unchanged) for r in history.noop_updates(spark, small).collect()}
     assert n == {c: tuple(v) for c, v in noop.items()}
+
+
+def test_history_with_hot_keys_cut_into_segments(spark, small):
+    from relaytide.operators import history as hist
+    accepted, _ = split_messages(read_table(spark, small, "invoice_changes"), INVOICES)
+    base = read_table(spark, small, "invoices")
+    whole = hist.versions(base, accepted, INVOICES)
+    cut = hist.versions(base, accepted, INVOICES, segment_rows=3, hot_limit=50)
+    assert whole.exceptAll(cut).count() == 0 and cut.exceptAll(whole).count() == 0
+    n1 = sorted(map(tuple, hist.noop_assignments(base, accepted, INVOICES).collect()))
+    n2 = sorted(map(tuple, hist.noop_assignments(base, accepted, INVOICES, segment_rows=3, hot_limit=50).collect()))
+    assert n1 == n2
