@@ -4,7 +4,8 @@ Every round joins the not-yet-finished rows with the rows they point to and
 jumps to *their* target, so the distance covered doubles each round: a chain
 of length n needs about log2(n) rounds, each one shuffle of the unfinished
 rows. Rows still unfinished after enough rounds to cover every possible chain
-lead into a cycle. Lineage is cut with ``checkpoint()`` every few rounds.
+lead into a cycle. Each round is written with ``checkpoint()``, which cuts the lineage.
+Rows converging on one chain end are split off the join like any hot key.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relaytide.plans.skew import hot_keys, join_splitting_hot_keys
 
-def follow_links(nodes: DataFrame, node: str, link: str, checkpoint_every: int = 4) -> DataFrame:
+
+def follow_links(nodes: DataFrame, node: str, link: str) -> DataFrame:
     """Per node: chain_end, chain_length, dangling, cycle (chain_end and chain_length null on a cycle)."""
     ids = nodes.select(F.col(node).alias("__rt_id")).dropDuplicates()
     # Next hop only when the target exists; a non-null link to a missing row is a dangling end.
@@ -27,19 +30,22 @@ def follow_links(nodes: DataFrame, node: str, link: str, checkpoint_every: int =
         F.when(F.col("nxt").isNotNull(), 1).otherwise(0).alias("len"))
     terminal = hop.filter(F.col("nxt").isNull()).select(F.col(node).alias("end"), F.lit(True).alias("t"))
     state = state.join(terminal, "end", "left").select("id", "end", "len", F.coalesce("t", F.lit(False)).alias("fin"))
+    state = state.checkpoint()
     n = state.count()
     rounds = max(1, math.ceil(math.log2(max(n, 2)))) + 1
     for r in range(rounds):
         nxt = state.select(F.col("id").alias("end"), F.col("end").alias("e2"), F.col("len").alias("l2"),
                            F.col("fin").alias("f2"))
-        moved = state.join(nxt, "end", "left")
-        state = moved.select(
-            "id",
-            F.when(F.col("fin"), F.col("end")).otherwise(F.col("e2")).alias("end"),
-            F.when(F.col("fin"), F.col("len")).otherwise(F.col("len") + F.col("l2")).alias("len"),
-            (F.col("fin") | F.coalesce("f2", F.lit(False))).alias("fin"))
-        if (r + 1) % checkpoint_every == 0:
-            state = state.checkpoint()
+        # Only unfinished rows move; rows sharing a popular chain end meet its row through a broadcast.
+        moving = state.filter(~F.col("fin"))
+        hot = hot_keys(moving.groupBy("end").agg(F.count(F.lit(1)).alias("n")), ["end"], "n")
+        moved = join_splitting_hot_keys(moving, nxt, ["end"], hot, "left").select(
+            "id", F.col("e2").alias("end"), (F.col("len") + F.col("l2")).alias("len"),
+            F.coalesce("f2", F.lit(False)).alias("fin"))
+        # Each round is materialized in the shared checkpoint folder: the plan stays one round deep.
+        state = state.filter("fin").unionByName(moved).checkpoint()
+        if state.filter(~F.col("fin")).isEmpty() or r == rounds - 1:
+            break
     links = nodes.select(F.col(node).alias("end"), F.col(link).alias("end_link"))
     out = state.join(links, "end", "left")
     cycle = ~F.col("fin")
