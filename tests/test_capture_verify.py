@@ -107,3 +107,25 @@ def test_monitoring_counts(spark, small):
     assert top[0].changes == counts.iloc[0] and abs(sum(r.share for r in top) - counts.iloc[:10].sum() / counts.sum()) < 1e-9
     approx = monitoring.approx_changed_keys(spark, small).collect()
     assert all(r.approx_keys > 0 for r in approx)
+
+
+def test_backorder_chains_against_walk(spark, small):
+    from relaytide.plans import history
+    orders = pd.read_parquet(f"{small}/sales_orders.parquet")
+    link = dict(zip(orders.order_id, orders.backorder_order_id))
+    want = {}
+    for o in link:
+        seen, cur, n = {o}, o, 0
+        while True:
+            nxt = link[cur]
+            if pd.isna(nxt) or int(nxt) not in link:
+                want[o] = (cur, n, not pd.isna(nxt), False)
+                break
+            cur, n = int(nxt), n + 1
+            if cur in seen:
+                want[o] = (None, None, False, True)
+                break
+            seen.add(cur)
+    got = {r.order_id: (r.chain_end, r.chain_length, r.dangling, r.cycle)
+           for r in history.backorder_chains(spark, small).collect()}
+    assert got == want
