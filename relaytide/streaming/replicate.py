@@ -14,7 +14,8 @@ Each micro-batch (``foreachBatch``):
    batch whose version is already committed is skipped on restart.
 
 Dead letters of the touched messages are written per batch with
-deterministic ids; :func:`read_dead_letters` counts each message once.
+deterministic ids; :func:`read_dead_letters` reports each message once, with the
+verdict of the latest batch that saw it.
 The stream's own checkpoint (offsets) lives beside the replica.
 """
 
@@ -45,7 +46,7 @@ def _apply_batch(spark: SparkSession, snapshot: DataFrame, spec: TableSpec, out:
     msg_rows = log.join(touched_msgs, [PUB, SEQ], "left_semi")
     keys = msg_rows.select(*key).filter(" AND ".join(f"`{k}` IS NOT NULL" for k in key) or "true").dropDuplicates()
     # Whole messages that touch those keys, so validation sees every row of each.
-    related = log.join(keys, key, "left_semi").select(PUB, SEQ).dropDuplicates()
+    related = log.join(keys, key, "left_semi").select(PUB, SEQ).unionByName(touched_msgs).dropDuplicates()
     history = log.join(related, [PUB, SEQ], "left_semi")
     accepted, verdicts = split_messages(history, spec)
     rederived = apply_changes(snapshot.join(keys, key, "left_semi"), accepted.join(keys, key, "left_semi"), spec)
@@ -77,7 +78,10 @@ def current_replica(spark: SparkSession, out: str, snapshot: DataFrame, spec: Ta
 
 
 def read_dead_letters(spark: SparkSession, out: str) -> DataFrame:
+    """One row per dead-lettered message, as of the latest batch that judged it (late rows can change a reason)."""
     path = f"{out}/dead_letters"
     if not storage.exists(spark, path):
         return None
-    return message_summary(spark.read.parquet(path).dropDuplicates(["id"]))
+    dead = spark.read.parquet(path)
+    latest = dead.groupBy(PUB, SEQ).agg(F.max("batch").alias("batch"))
+    return message_summary(dead.join(latest, [PUB, SEQ, "batch"], "left_semi"))
