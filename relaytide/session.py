@@ -25,9 +25,10 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "relaytide") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "relaytide",
+                  driver_memory: str = "8g") -> SparkSession:
     """A session for local runs; clusters configure their own and call :func:`configure`."""
-    b = SparkSession.builder.master(master).appName(app)
+    b = SparkSession.builder.master(master).appName(app).config("spark.driver.memory", driver_memory)
     b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions)).config("spark.ui.enabled", "false")
     for k, v in SESSION_DEFAULTS.items():
         b = b.config(k, v)
