@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from relaytide.operators.apply import _before_everything, order_token
 from relaytide.plans.skew import HOT_KEY_LIMIT
@@ -39,15 +40,21 @@ def _events(replica: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFram
     return base.unionByName(log)
 
 
-def _segmented(ev: DataFrame, key: list[str], segment_rows: int, hot_limit: int) -> DataFrame:
-    """Adds ``__rt_seg``: 0 for ordinary keys; contiguous ``_seq`` ranges of about ``segment_rows`` for hot keys."""
+def _segmented(ev: DataFrame, key: list[str], segment_rows: int, hot_limit: int) -> tuple[DataFrame, bool]:
+    """Adds ``__rt_seg``: 0 for ordinary keys; contiguous ``_seq`` ranges of about ``segment_rows`` for hot keys.
+
+    Returns whether any key was cut. That is decided by one small aggregate
+    first, so a log without hot keys is scanned once per key with no carries.
+    """
     stats = ev.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.min(SEQ).alias("lo"), F.max(SEQ).alias("hi"))
     hot = (stats.filter(F.col("n") > segment_rows).orderBy(F.col("n").desc()).limit(hot_limit)
            .select(*key, "lo", ((F.col("hi") - F.col("lo") + 1) / F.ceil(F.col("n") / segment_rows)).alias("w")))
+    if hot.isEmpty():
+        return ev.withColumn(_SEG, F.lit(0).cast("long")), False
     tagged = ev.join(F.broadcast(hot), key, "left")
     seg = F.when(F.col("w").isNull() | F.col(SEQ).isNull(), F.lit(0)).otherwise(
         F.floor((F.col(SEQ) - F.col("lo")) / F.col("w")).cast("long") + 1)
-    return tagged.withColumn(_SEG, seg).drop("lo", "w")
+    return tagged.withColumn(_SEG, seg).drop("lo", "w"), True
 
 
 def _assigns(c: str) -> Column:
@@ -65,14 +72,18 @@ def applied_events(replica: DataFrame, changes: DataFrame, spec: TableSpec, segm
     versions started, latest assignment per column, and the next applied change after the segment."""
     key, vals = list(spec.key), spec.values
     segkey = key + [_SEG]
-    ev = _segmented(_events(replica, changes, spec), key, segment_rows, hot_limit)
+    ev, cut = _segmented(_events(replica, changes, spec), key, segment_rows, hot_limit)
+    token = ev.schema[_O].dataType
 
     # Pass 1: latest insert / delete before each segment.
-    per_seg = ev.groupBy(*segkey).agg(F.max(F.when(F.col(OP) == INSERT, F.col(_O))).alias("i"),
-                                      F.max(F.when(F.col(OP) == DELETE, F.col(_O))).alias("d"))
     earlier = Window.partitionBy(*key).orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
-    carry1 = per_seg.select(*segkey, F.max("i").over(earlier).alias("ci"), F.max("d").over(earlier).alias("cd"))
-    ev = ev.join(carry1, segkey)
+    if cut:
+        per_seg = ev.groupBy(*segkey).agg(F.max(F.when(F.col(OP) == INSERT, F.col(_O))).alias("i"),
+                                          F.max(F.when(F.col(OP) == DELETE, F.col(_O))).alias("d"))
+        carry1 = per_seg.select(*segkey, F.max("i").over(earlier).alias("ci"), F.max("d").over(earlier).alias("cd"))
+        ev = ev.join(carry1, segkey)
+    else:
+        ev = ev.withColumn("ci", F.lit(None).cast(token)).withColumn("cd", F.lit(None).cast(token))
 
     inside = Window.partitionBy(*segkey).orderBy(_O)
     before = inside.rowsBetween(Window.unboundedPreceding, -1)
@@ -82,6 +93,11 @@ def applied_events(replica: DataFrame, changes: DataFrame, spec: TableSpec, segm
     applied = ((F.col(OP) == INSERT) & ~present) | (F.col(OP).isin(UPDATE, DELETE) & present)
     ev = ev.withColumn("applied", applied).filter("applied").drop("ci", "cd")
 
+    if not cut:
+        return ev.select("*", F.lit(0).cast("long").alias("starts_before"), F.lit(None).cast("long").alias("next_after"),
+                         *[F.lit(None).cast(T.StructType([T.StructField("o", token), T.StructField("v", spec.type_of(c))]))
+                           .alias(_last(c)) for c in vals])
+
     # Pass 2: per segment, versions started, latest assignment per column, first applied position.
     per_seg2 = ev.groupBy(*segkey).agg(
         F.count(F.when(F.col(OP) != DELETE, 1)).alias("starts"),
