@@ -6,21 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from relaytide.operators import history as hist
 from relaytide.operators.graph import follow_links
-from relaytide.operators.validate import split_messages
+from relaytide.plans.replication import valid_log
 from relaytide.sources.tables import read_table
 from relaytide.spec import INVOICES
 
 
 def change_history(spark: SparkSession, root: str) -> DataFrame:
     """Every version each invoice passes through while the valid log is applied, with validity ranges."""
-    accepted, _ = split_messages(read_table(spark, root, "invoice_changes"), INVOICES)
-    return hist.versions(read_table(spark, root, "invoices"), accepted, INVOICES)
+    return hist.versions(read_table(spark, root, "invoices"), valid_log(spark, root), INVOICES)
 
 
 def noop_updates(spark: SparkSession, root: str) -> DataFrame:
     """Per column: applied update assignments and those that left the value unchanged."""
-    accepted, _ = split_messages(read_table(spark, root, "invoice_changes"), INVOICES)
-    return hist.noop_assignments(read_table(spark, root, "invoices"), accepted, INVOICES)
+    return hist.noop_assignments(read_table(spark, root, "invoices"), valid_log(spark, root), INVOICES)
 
 
 def backorder_chains(spark: SparkSession, root: str) -> DataFrame:

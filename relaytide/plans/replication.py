@@ -66,9 +66,22 @@ def replicate_orders(spark: SparkSession, root: str) -> DataFrame:
     return _replicate_job(spark, root, "sales_orders", "order_changes", SALES_ORDERS, "replicate_orders")
 
 
+def valid_log(spark: SparkSession, root: str, name: str = "invoice_changes", spec: TableSpec = INVOICES) -> DataFrame:
+    """The distinct rows of a log's valid messages, staged once as a committed table and read back.
+
+    Jobs over the same log (single-operation applies, net changes, history)
+    share the stage instead of each validating the log again.
+    """
+    from relaytide.spec import change_schema
+    path = f"{run_dir(spark, 'valid_log', root, name)}/rows"
+    if not storage.is_committed(spark, path):
+        accepted, _ = split_messages(read_table(spark, root, name), spec)
+        storage.write_once(accepted, path)
+    return spark.read.schema(change_schema(spec)).parquet(path)
+
+
 def _valid_invoice_log(spark: SparkSession, root: str) -> DataFrame:
-    accepted, _ = split_messages(read_table(spark, root, "invoice_changes"), INVOICES)
-    return accepted
+    return valid_log(spark, root)
 
 
 def apply_inserts(spark: SparkSession, root: str) -> DataFrame:
