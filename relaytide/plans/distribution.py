@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relaytide.operators import routing
+from relaytide.operators.changelog import publish, read_log
 from relaytide.operators.verify import union_all
 from relaytide.session import run_dir
 from relaytide.sources import storage
 from relaytide.sources.tables import read_table
-from relaytide.spec import INVOICES, PUB, SALES_ORDERS, SEQ, TABLE, change_schema
+from relaytide.spec import INVOICES, PUB, SALES_ORDERS, SEQ, TABLE
 
 SNAPSHOTS = {"Sales.Invoices": "invoices", "Sales.Orders": "sales_orders"}
 
@@ -69,34 +70,6 @@ def seed_replicas(spark: SparkSession, root: str) -> DataFrame:
     return union_all(frames)
 
 
-def publish(changes: DataFrame, log_path: str, publish_id: str) -> None:
-    """Append change rows to the log, one folder per table and publisher.
-
-    Each publish writes only its own ``publish_id`` partitions with dynamic
-    overwrite, so publishing the same input again replaces instead of adding.
-    """
-    (changes.withColumn("publish_id", F.lit(publish_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(TABLE, PUB, "publish_id").parquet(log_path))
-
-
-def log_schema(spec) -> T.StructType:
-    s = change_schema(spec)
-    return T.StructType([f for f in s.fields if f.name not in (TABLE, PUB)]
-                        + [T.StructField(TABLE, T.StringType()), T.StructField(PUB, T.StringType()),
-                           T.StructField("publish_id", T.StringType())])
-
-
-def read_log(spark: SparkSession, log_path: str, spec, streaming: bool = False, max_files: int | None = None) -> DataFrame:
-    """The change log of one table as a batch or a stream, with a declared schema."""
-    if streaming:
-        r = spark.readStream.schema(log_schema(spec))
-        if max_files:
-            r = r.option("maxFilesPerTrigger", max_files)
-        return r.parquet(log_path)
-    return spark.read.schema(log_schema(spec)).parquet(log_path)
-
-
 def publish_changes(spark: SparkSession, root: str) -> DataFrame:
     """Publish both change logs as given (repeats included) and report rows and statements per table and publisher."""
     out = run_dir(spark, "publish_changes", root)

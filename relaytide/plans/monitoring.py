@@ -7,15 +7,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relaytide.operators import changelog as cl
 from relaytide.operators import monitor as mon
-from relaytide.operators.ranking import global_position
 from relaytide.operators.validate import message_verdicts
 from relaytide.operators.verify import union_all
 from relaytide.plans.replication import middle_position
 from relaytide.session import run_dir
 from relaytide.sources import storage
 from relaytide.sources.tables import read_table
-from relaytide.spec import HEADER, INVOICES, OP, PUB, SALES_ORDERS, SEQ, TABLE
+from relaytide.spec import INVOICES, OP, PUB, SALES_ORDERS, SEQ, TABLE
 
 PUBLICATION = ("Sales.Invoices",)
 READ_BATCH_MESSAGES = 1000
@@ -73,8 +73,7 @@ def select_published(spark: SparkSession, root: str, publication: tuple[str, ...
     """Change rows of published tables only, with the header and the invoice columns the publisher ships."""
     rows = read_table(spark, root, "invoice_changes").unionByName(
         read_table(spark, root, "order_changes"), allowMissingColumns=True)
-    return rows.filter(F.col(TABLE).isin(*publication)).select(
-        *HEADER, "_committed", "_received", *INVOICES.columns)
+    return cl.select_published(rows, list(publication), INVOICES)
 
 
 def read_changes(spark: SparkSession, root: str, after_seq: int | None = None,
@@ -82,10 +81,7 @@ def read_changes(spark: SparkSession, root: str, after_seq: int | None = None,
     """Distinct pending rows after ``after_seq`` (default: mid-log), cut into batches of whole messages."""
     log = read_table(spark, root, "invoice_changes")
     a = middle_position(log) if after_seq is None else after_seq
-    pending = log.filter(F.col(SEQ) > a).dropDuplicates()
-    messages = global_position(pending.select(SEQ, PUB).dropDuplicates(), [SEQ, PUB], name="__rt_pos")
-    batches = messages.select(SEQ, PUB, (F.col("__rt_pos") / batch_messages).cast("int").alias("batch"))
-    return pending.join(batches, [SEQ, PUB]).select("batch", PUB, SEQ, OP, "invoice_id")
+    return cl.read_changes(log, a, batch_messages).select("batch", PUB, SEQ, OP, "invoice_id")
 
 
 def snapshot_rule_breaks(invoices: DataFrame) -> DataFrame:
@@ -109,5 +105,5 @@ def validate_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recompute_derived(spark: SparkSession, root: str) -> DataFrame:
-    invoices = read_table(spark, root, "invoices")
-    return invoices.select("invoice_id", *[F.expr(sql).alias(name) for name, sql in INVOICES.derived.items()])
+    rebuilt = cl.recompute_derived(read_table(spark, root, "invoices"), INVOICES)
+    return rebuilt.select("invoice_id", *INVOICES.derived)
