@@ -42,3 +42,22 @@ def test_batch_cuts_and_restart_do_not_change_the_replica(spark, small):
     dead = replicate.read_dead_letters(spark, out)
     expected = replication.reject_invalid_messages(spark, small).filter(~F.col("accepted"))
     assert dead.count() == expected.count()
+
+
+def test_stop_after_version_before_checkpoint_commit(spark, small):
+    """A batch whose replica version was committed but whose stream checkpoint was not is redone harmlessly."""
+    folder = _split_log(spark, small, 3)
+    out = tempfile.mkdtemp(prefix="relaytide-stream-out-")
+    snapshot = read_table(spark, small, "invoices")
+    first = spark.read.schema(SCHEMAS["invoice_changes"]).parquet(f"{folder}/part=001")
+    # The work of micro-batch 0 happens, then the process stops before the stream records it.
+    replicate._apply_batch(spark, snapshot, INVOICES, out, first, 0)
+    q = replicate.replicate_stream(spark, _stream(spark, folder), snapshot, INVOICES, out)
+    q.awaitTermination()
+    streamed = replicate.current_replica(spark, out, snapshot, INVOICES)
+    batch = replication.replicate_invoices(spark, small)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    dead = replicate.read_dead_letters(spark, out)
+    expected = replication.reject_invalid_messages(spark, small).filter(~F.col("accepted"))
+    assert sorted((r._pub, r._seq, r.reason) for r in dead.collect()) == sorted(
+        (r._pub, r._seq, r.reason) for r in expected.collect())
