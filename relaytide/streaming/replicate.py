@@ -43,18 +43,22 @@ def _apply_batch(spark: SparkSession, snapshot: DataFrame, spec: TableSpec, out:
 
     key = list(spec.key)
     touched_msgs = batch.select(PUB, SEQ).dropDuplicates()
-    msg_rows = log.join(touched_msgs, [PUB, SEQ], "left_semi")
-    keys = msg_rows.select(*key).filter(" AND ".join(f"`{k}` IS NOT NULL" for k in key) or "true").dropDuplicates()
-    # Whole messages that touch those keys, so validation sees every row of each.
-    related = log.join(keys, key, "left_semi").select(PUB, SEQ).unionByName(touched_msgs).dropDuplicates()
-    history = log.join(related, [PUB, SEQ], "left_semi")
-    accepted, verdicts = split_messages(history, spec)
-    rederived = apply_changes(snapshot.join(keys, key, "left_semi"), accepted.join(keys, key, "left_semi"), spec)
-
     previous = batch_id and storage.latest_version(spark, f"{out}/replica")
-    prev = (spark.read.schema(spec.schema).parquet(storage.version_path(f"{out}/replica", previous))
-            if previous else snapshot)
-    nxt = prev.join(keys, key, "left_anti").unionByName(rederived)
+    if not previous:
+        # First batch: the accumulated log is this batch, so apply all of it to the snapshot.
+        history = log
+        accepted, verdicts = split_messages(history, spec)
+        nxt = apply_changes(snapshot, accepted, spec)
+    else:
+        msg_rows = log.join(touched_msgs, [PUB, SEQ], "left_semi")
+        keys = msg_rows.select(*key).filter(" AND ".join(f"`{k}` IS NOT NULL" for k in key)).dropDuplicates()
+        # Whole messages that touch those keys, so validation sees every row of each.
+        related = log.join(keys, key, "left_semi").select(PUB, SEQ).unionByName(touched_msgs).dropDuplicates()
+        history = log.join(related, [PUB, SEQ], "left_semi")
+        accepted, verdicts = split_messages(history, spec)
+        rederived = apply_changes(snapshot.join(keys, key, "left_semi"), accepted.join(keys, key, "left_semi"), spec)
+        prev = spark.read.schema(spec.schema).parquet(storage.version_path(f"{out}/replica", previous))
+        nxt = prev.join(keys, key, "left_anti").unionByName(rederived)
 
     rejected = verdicts.filter(~F.col("accepted")).select(PUB, SEQ).join(touched_msgs, [PUB, SEQ], "left_semi")
     dead = change_dead_letters(history.dropDuplicates().join(rejected, [PUB, SEQ], "left_semi"), verdicts, batch_id)
