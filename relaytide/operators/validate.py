@@ -50,11 +50,14 @@ def message_verdicts(changes: DataFrame, spec: TableSpec, message: tuple[str, ..
 
     Three aggregations, each combined map-side before its shuffle, so neither a
     huge statement nor a hot key nor a flood of copies lands in one task:
-    distinct rows, then per (message, key), then per message.
+    distinct rows, then per (message, key), then per message. Rows are told
+    apart by a digest of the whole row, so only message, key, digest and
+    fault flags are shuffled, never the (possibly large) row values.
     """
+    from relaytide.operators.verify import row_fingerprint
     faults = row_faults(spec, versions)
-    distinct = changes.dropDuplicates()
-    flagged = distinct.select(*message, *spec.key, *[c.alias(n) for n, c in faults.items()])
+    flagged = changes.select(*message, *spec.key, row_fingerprint(changes.columns).alias("__rt_fp"),
+                             *[c.alias(n) for n, c in faults.items()]).dropDuplicates()
     per_key = flagged.groupBy(*message, *spec.key).agg(
         F.count(F.lit(1)).alias("n"), *[F.bool_or(n).alias(n) for n in faults])
     dup = (F.col("n") > 1) & ~F.col("null_key")
