@@ -7,14 +7,18 @@ import hashlib
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall-clock times, adaptive execution for
-# runtime broadcast / partition coalescing / skew splitting, and invalid
-# UTF-16 bytes decoded leniently so a bad payload is rejected, not fatal.
+# runtime broadcast / partition coalescing / skew splitting, invalid UTF-16
+# bytes decoded leniently so a bad payload is rejected, not fatal, and a
+# disk-backed streaming state store.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.legacy.codingErrorAction": "true",
+    # Streaming state (deduplication of late rows) lives in RocksDB on local disk, not in executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -52,7 +56,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 # Bumped whenever a job's output format or meaning changes, so committed output
 # of an older release is never taken for this release's work.
-OUTPUT_FORMAT = "2"
+OUTPUT_FORMAT = "3"
 RUN_TAG = "spark.relaytide.runTag"
 
 
