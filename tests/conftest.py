@@ -1,6 +1,7 @@
 import os
 import sys
 import tempfile
+import uuid
 
 import pytest
 
@@ -13,8 +14,10 @@ sys.path.insert(0, os.path.dirname(__file__))
 def spark():
     s = build_session("local[8]", shuffle_partitions=8, app="relaytide-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.sparkContext.getCheckpointDir():
+    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="relaytide-tests-"))
+    # A fresh line of runs: jobs must do their work now, not find output committed by an earlier session.
+    s.conf.set("spark.relaytide.runTag", f"tests-{uuid.uuid4().hex}")
     yield s
 
 
