@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relaytide.plans.skew import HOT_KEY_LIMIT, HOT_KEY_MIN_ROWS, hot_keys, join_splitting_hot_keys
-from relaytide.spec import DELETE, INSERT, OP, PUB, SEQ, UPDATE, UPDATED, TableSpec
+from relaytide.spec import DELETE, INSERT, OP, PUB, SEQ, UPDATE, UPDATED, TableSpec, conform_changes
 
 # Reserved helper names; withColumn would silently replace a data column of the same name.
 _O, _N, _LAST_D, _BORN = "__rt_o", "__rt_n", "__rt_last_d", "__rt_born"
@@ -53,7 +53,7 @@ def apply_changes(replica: DataFrame, changes: DataFrame, spec: TableSpec,
     same columns, one row per present key, in no particular order.
     """
     key, vals = list(spec.key), spec.values
-    log = changes.select(*key, OP, UPDATED, order_token().alias(_O), *vals)
+    log = conform_changes(changes, spec).select(*key, OP, UPDATED, order_token().alias(_O), *vals)
 
     summary = log.groupBy(*key).agg(
         F.count(F.lit(1)).alias(_N),

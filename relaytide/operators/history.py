@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from relaytide.operators.apply import _before_everything, order_token
 from relaytide.plans.skew import HOT_KEY_LIMIT
-from relaytide.spec import DELETE, INSERT, OP, SEQ, UPDATE, UPDATED, TableSpec
+from relaytide.spec import DELETE, INSERT, OP, SEQ, UPDATE, UPDATED, TableSpec, conform_changes
 
 _O, _SEG = "__rt_o", "__rt_seg"
 SEGMENT_ROWS = 1_000_000
@@ -36,7 +36,8 @@ def _events(replica: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFram
     base = replica.select(*key, F.lit(INSERT).alias(OP), F.lit(None).cast("long").alias(SEQ),
                           F.array(*[F.lit(c) for c in vals]).cast("array<string>").alias(UPDATED),
                           _before_everything().alias(_O), *vals)
-    log = changes.select(*key, OP, F.col(SEQ).cast("long").alias(SEQ), UPDATED, order_token().alias(_O), *vals)
+    log = conform_changes(changes, spec).select(*key, OP, F.col(SEQ).cast("long").alias(SEQ), UPDATED,
+                                                order_token().alias(_O), *vals)
     return base.unionByName(log)
 
 

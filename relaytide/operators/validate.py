@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relaytide.spec import OP, OPERATIONS, PUB, SEQ, SUPPORTED_VERSIONS, UPDATED, VER, TableSpec
+from relaytide.spec import OP, OPERATIONS, PUB, SEQ, SUPPORTED_VERSIONS, UPDATED, VER, TableSpec, conform_changes
 
 REASONS = ("unsupported_version", "unknown_operation", "null_key", "too_long", "duplicate_key")
 MESSAGE = (PUB, SEQ)
@@ -55,6 +55,7 @@ def message_verdicts(changes: DataFrame, spec: TableSpec, message: tuple[str, ..
     fault flags are shuffled, never the (possibly large) row values.
     """
     from relaytide.operators.verify import row_fingerprint
+    changes = conform_changes(changes, spec)
     faults = row_faults(spec, versions)
     flagged = changes.select(*message, *spec.key, row_fingerprint(changes.columns).alias("__rt_fp"),
                              *[c.alias(n) for n, c in faults.items()]).dropDuplicates()

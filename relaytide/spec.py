@@ -139,6 +139,15 @@ def spec_for(name: str) -> TableSpec:
     raise KeyError(name)
 
 
+def conform_changes(changes, spec: TableSpec):
+    """Change rows with every column of the spec: a column a capture left out (never assigned) becomes null."""
+    from pyspark.sql import functions as F
+    missing = [c for c in spec.columns if c not in changes.columns]
+    if not missing:
+        return changes
+    return changes.withColumns({c: F.lit(None).cast(spec.type_of(c)) for c in missing})
+
+
 def change_schema(spec: TableSpec, with_times: bool = True) -> T.StructType:
     """Schema of the change log of one table."""
     head = [
