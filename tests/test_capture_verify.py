@@ -129,3 +129,12 @@ def test_backorder_chains_against_walk(spark, small):
     got = {r.order_id: (r.chain_end, r.chain_length, r.dangling, r.cycle)
            for r in history.backorder_chains(spark, small).collect()}
     assert got == want
+
+
+def test_key_change_is_captured_as_delete_and_insert(spark, small):
+    inv = read_table(spark, small, "invoices")
+    k = inv.agg(F.min("invoice_id")).first()[0]
+    fresh = inv.agg(F.max("invoice_id")).first()[0] + 1
+    after = inv.withColumn("invoice_id", F.when(F.col("invoice_id") == k, F.lit(fresh)).otherwise(F.col("invoice_id")))
+    out = {r.invoice_id: r._op for r in diff_images(inv, after, INVOICES).collect()}
+    assert out == {k: "D", fresh: "I"}
