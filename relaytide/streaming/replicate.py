@@ -4,19 +4,22 @@ Each micro-batch (``foreachBatch``):
 
 1. appends its raw rows to the subscriber's accumulated log, in the batch's
    own folder (overwritten on retry, so a retried batch adds nothing);
-2. finds the messages the batch touched and every key in those messages;
-3. re-derives just those keys from the snapshot and the whole accumulated
-   log (validation sees complete messages, order is ``(_seq, _pub)``), so a
-   late row, a message split across batches or a different batch cut gives
-   the same rows as one batch run;
-4. writes the next replica version: the previous version without those keys
-   plus the re-derived rows. Its ``_SUCCESS`` marker commits the batch; a
-   batch whose version is already committed is skipped on restart.
-
-Dead letters of the touched messages are written per batch with
-deterministic ids; :func:`read_dead_letters` reports each message once, with the
-verdict of the latest batch that saw it.
-The stream's own checkpoint (offsets) lives beside the replica.
+2. validates the batch's messages whole (a message that started in an
+   earlier batch is read back in full);
+3. finds, from narrow columns of earlier batches only, the keys that need
+   their history: keys with a row no later than one already seen for them
+   (late rows), and keys of messages continued from earlier batches;
+4. applies every other change on the previous replica version, and
+   re-derives the keys that need it from the snapshot and their whole
+   history, so late rows, messages split across batches and any batch cut
+   give the same rows as one batch run;
+5. writes the next replica version. Its ``_SUCCESS`` marker commits the
+   batch; a batch whose version is already committed is skipped on restart.
+
+Dead letters of the batch's messages are written per batch with
+deterministic ids; :func:`read_dead_letters` reports each message once, with
+the verdict of the latest batch that saw it. The stream's own checkpoint
+(offsets) lives beside the replica.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaytide.operators.apply import apply_changes
+from relaytide.operators.apply import apply_changes, order_token
 from relaytide.operators.validate import split_messages
 from relaytide.sources import storage
 from relaytide.sources.deadletter import change_dead_letters, message_summary
@@ -39,29 +42,49 @@ def _apply_batch(spark: SparkSession, snapshot: DataFrame, spec: TableSpec, out:
     log_path = f"{out}/log"
     (batch.withColumn("__rt_batch", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("__rt_batch").parquet(log_path))
-    log = spark.read.parquet(log_path).filter(F.col("__rt_batch") <= batch_id).drop("__rt_batch")
-
+    tagged = spark.read.parquet(log_path).filter(F.col("__rt_batch") <= batch_id)
+    log = tagged.drop("__rt_batch")
     key = list(spec.key)
-    touched_msgs = batch.select(PUB, SEQ).dropDuplicates()
+    order = order_token()
+    batch_msgs = batch.select(PUB, SEQ).dropDuplicates()
+    # Whole messages of this batch (a message may have started in an earlier batch).
+    msg_rows = log.join(batch_msgs, [PUB, SEQ], "left_semi")
+    accepted, verdicts = split_messages(msg_rows, spec)
+
     previous = batch_id and storage.latest_version(spark, f"{out}/replica")
     if not previous:
-        # First batch: the accumulated log is this batch, so apply all of it to the snapshot.
-        history = log
-        accepted, verdicts = split_messages(history, spec)
+        # First batch: apply everything accumulated so far to the snapshot.
         nxt = apply_changes(snapshot, accepted, spec)
     else:
-        msg_rows = log.join(touched_msgs, [PUB, SEQ], "left_semi")
-        keys = msg_rows.select(*key).filter(" AND ".join(f"`{k}` IS NOT NULL" for k in key)).dropDuplicates()
-        # Whole messages that touch those keys, so validation sees every row of each.
-        related = log.join(keys, key, "left_semi").select(PUB, SEQ).unionByName(touched_msgs).dropDuplicates()
-        history = log.join(related, [PUB, SEQ], "left_semi")
-        accepted, verdicts = split_messages(history, spec)
-        rederived = apply_changes(snapshot.join(keys, key, "left_semi"), accepted.join(keys, key, "left_semi"), spec)
         prev = spark.read.schema(spec.schema).parquet(storage.version_path(f"{out}/replica", previous))
-        nxt = prev.join(keys, key, "left_anti").unionByName(rederived)
-
-    rejected = verdicts.filter(~F.col("accepted")).select(PUB, SEQ).join(touched_msgs, [PUB, SEQ], "left_semi")
-    dead = change_dead_letters(history.dropDuplicates().join(rejected, [PUB, SEQ], "left_semi"), verdicts, batch_id)
+        prior = tagged.filter(F.col("__rt_batch") < batch_id)
+        keyed = " AND ".join(f"`{k}` IS NOT NULL" for k in key)
+        batch_keys = batch.select(*key).filter(keyed).dropDuplicates()
+        # Only narrow columns of earlier batches are read to find late rows and continued messages.
+        last_seen = (prior.select(*key, order.alias("o")).join(batch_keys, key, "left_semi")
+                     .groupBy(*key).agg(F.max("o").alias("last")))
+        late = batch.select(*key, order.alias("o")).join(last_seen, key).filter(F.col("o") <= F.col("last"))
+        continued = prior.select(PUB, SEQ).join(batch_msgs, [PUB, SEQ], "left_semi").dropDuplicates()
+        redo = (late.select(*key)
+                .unionByName(log.join(continued, [PUB, SEQ], "left_semi").select(*key).filter(keyed))
+                .dropDuplicates())
+        if redo.isEmpty():
+            # Every change is later than all that its key has seen: apply on the previous version.
+            nxt = apply_changes(prev, accepted, spec)
+        else:
+            # Keys with late rows or continued messages are re-derived from their whole history;
+            # the rest of the batch applies on the previous version.
+            related = log.join(redo, key, "left_semi").select(PUB, SEQ).dropDuplicates()
+            history = log.join(related, [PUB, SEQ], "left_semi")
+            accepted_h, _ = split_messages(history, spec)
+            rederived = apply_changes(snapshot.join(redo, key, "left_semi"),
+                                      accepted_h.join(redo, key, "left_semi"), spec)
+            incremental = apply_changes(prev.join(redo, key, "left_anti"),
+                                        accepted.join(redo, key, "left_anti"), spec)
+            nxt = incremental.unionByName(rederived)
+
+    rejected = verdicts.filter(~F.col("accepted")).select(PUB, SEQ)
+    dead = change_dead_letters(msg_rows.dropDuplicates().join(rejected, [PUB, SEQ], "left_semi"), verdicts, batch_id)
     (dead.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(f"{out}/dead_letters"))
     storage.write_once(nxt, version)

@@ -61,3 +61,22 @@ def test_stop_after_version_before_checkpoint_commit(spark, small):
     expected = replication.reject_invalid_messages(spark, small).filter(~F.col("accepted"))
     assert sorted((r._pub, r._seq, r.reason) for r in dead.collect()) == sorted(
         (r._pub, r._seq, r.reason) for r in expected.collect())
+
+
+def test_in_order_batches_apply_incrementally(spark, small):
+    """Pieces cut by message order: no late rows and no split messages, so batches apply on the last version."""
+    folder = tempfile.mkdtemp(prefix="relaytide-stream-log-")
+    log = read_table(spark, small, "invoice_changes")
+    msgs = log.select("_seq", "_pub").dropDuplicates()
+    # A test-sized log: one ordered window over its messages is fine here.
+    piece = msgs.withColumn("__piece", F.ntile(4).over(Window.orderBy("_seq", "_pub")))
+    cut = log.join(piece, ["_seq", "_pub"])
+    for i in range(1, 5):
+        cut.filter(F.col("__piece") == i).drop("__piece").coalesce(1).write.parquet(f"{folder}/part={i:03d}")
+    out = tempfile.mkdtemp(prefix="relaytide-stream-out-")
+    snapshot = read_table(spark, small, "invoices")
+    q = replicate.replicate_stream(spark, _stream(spark, folder), snapshot, INVOICES, out)
+    q.awaitTermination()
+    streamed = replicate.current_replica(spark, out, snapshot, INVOICES)
+    batch = replication.replicate_invoices(spark, small)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
