@@ -47,11 +47,12 @@ def _apply_batch(spark: SparkSession, snapshot: DataFrame, spec: TableSpec, out:
     key = list(spec.key)
     order = order_token()
     batch_msgs = batch.select(PUB, SEQ).dropDuplicates()
-    # Whole messages of this batch (a message may have started in an earlier batch).
-    msg_rows = log.join(batch_msgs, [PUB, SEQ], "left_semi")
+    previous = batch_id and storage.latest_version(spark, f"{out}/replica")
+    # Whole messages of this batch (a message may have started in an earlier batch);
+    # with no earlier version the accumulated log is exactly this batch's messages.
+    msg_rows = log.join(batch_msgs, [PUB, SEQ], "left_semi") if previous else log
     accepted, verdicts = split_messages(msg_rows, spec)
 
-    previous = batch_id and storage.latest_version(spark, f"{out}/replica")
     if not previous:
         # First batch: apply everything accumulated so far to the snapshot.
         nxt = apply_changes(snapshot, accepted, spec)
