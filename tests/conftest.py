@@ -34,3 +34,8 @@ def small(data_root):
 @pytest.fixture(scope="session")
 def odd(data_root):
     return f"{data_root}/odd"
+
+
+@pytest.fixture(scope="session")
+def medium(data_root):
+    return f"{data_root}/sf0.01"
