@@ -138,3 +138,25 @@ def test_key_change_is_captured_as_delete_and_insert(spark, small):
     after = inv.withColumn("invoice_id", F.when(F.col("invoice_id") == k, F.lit(fresh)).otherwise(F.col("invoice_id")))
     out = {r.invoice_id: r._op for r in diff_images(inv, after, INVOICES).collect()}
     assert out == {k: "D", fresh: "I"}
+
+
+def test_approx_changed_keys_within_bounds(spark, data_root):
+    root = f"{data_root}/sf0.1"
+    frames = []
+    for name, key in (("invoice_changes", "invoice_id"), ("order_changes", "order_id")):
+        d = pd.read_parquet(f"{root}/{name}.parquet", columns=["_table", "_committed", key])
+        d = d[d[key].notna()]
+        frames.append(d.assign(day=d._committed.dt.date).groupby(["_table", "day"])[key].nunique())
+    exact = pd.concat(frames).to_dict()
+    got = {(r._table, r.day): r.approx_keys for r in monitoring.approx_changed_keys(spark, root).collect()}
+    assert set(got) == set(exact)
+    errors = [abs(got[k] - v) / v for k, v in exact.items()]
+    assert max(errors) <= 0.15
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_dead_letters_hold_every_rejected_message(spark, odd):
+    from relaytide.plans import replication
+    dead = {(r._pub, r._seq): (r.reason, r.rows) for r in replication.dead_letter_changes(spark, odd).collect()}
+    verdicts = replication.reject_invalid_messages(spark, odd).filter(~F.col("accepted")).collect()
+    assert dead == {(r._pub, r._seq): (r.reason, r.rows) for r in verdicts}
