@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from relaytide.operators.verify import distinct_rows, row_fingerprint
 from relaytide.spec import COMMITTED, OP, PUB, RECEIVED, SEQ, TABLE, UPDATE, UPDATED
 
 
@@ -14,7 +15,7 @@ def top_changed_keys(changes: DataFrame, key: str, k: int = 10) -> DataFrame:
     Counting is one aggregation (combined map-side, so the hot key is cheap);
     the top-k is a distributed take-ordered; the total is a scalar.
     """
-    counts = changes.dropDuplicates().filter(F.col(key).isNotNull()).groupBy(key).agg(
+    counts = distinct_rows(changes, [key]).filter(F.col(key).isNotNull()).groupBy(key).agg(
         F.count(F.lit(1)).alias("changes"))
     total = counts.agg(F.sum("changes")).first()[0] or 0
     top = counts.orderBy(F.col("changes").desc(), F.col(key).asc()).limit(k)
@@ -26,7 +27,7 @@ def top_changed_keys(changes: DataFrame, key: str, k: int = 10) -> DataFrame:
 def column_assignment_counts(changes: DataFrame, columns: list[str]) -> DataFrame:
     """Per column: update messages naming it and distinct update rows naming it (zeros kept)."""
     spark = changes.sparkSession
-    named = (changes.filter(F.col(OP) == UPDATE).dropDuplicates()
+    named = (distinct_rows(changes.filter(F.col(OP) == UPDATE), [PUB, SEQ, UPDATED])
              .select(PUB, SEQ, F.explode(F.array_distinct(UPDATED)).alias("column_name"))
              .filter(F.col("column_name").isin(*columns)))
     counts = named.groupBy("column_name").agg(
@@ -62,8 +63,8 @@ def multi_publisher_keys(changes: DataFrame, key: str) -> DataFrame:
 
 
 def redelivery(df: DataFrame, name: str) -> DataFrame:
-    """Stored rows, distinct rows (null equals null) and repeats, in one grouping pass."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    """Stored rows, distinct rows (null equals null) and repeats, in one grouping pass over row digests."""
+    groups = df.groupBy(row_fingerprint(df.columns).alias("__rt_fp")).agg(F.count(F.lit(1)).alias("n"))
     return groups.agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")).select(
         F.lit(name).alias("source_table"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
         F.col("distinct_rows").cast("long"),

@@ -31,6 +31,15 @@ def row_fingerprint(columns: list[str]) -> Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), opts), 256)
 
 
+def distinct_rows(df: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of each distinct row of ``df``, repeats counted once.
+
+    Rows are told apart by a digest of the whole row, so the deduplicating
+    shuffle carries the kept columns and 32 bytes, not the (possibly wide) row.
+    """
+    return df.select(*keep, row_fingerprint(df.columns).alias("__rt_fp")).dropDuplicates().drop("__rt_fp")
+
+
 def compare_values(nodes: dict[str, DataFrame], columns: list[str], condition: Column | None = None) -> DataFrame:
     """Chosen columns of every node's rows (optionally filtered), labelled by node."""
     frames = []
@@ -94,8 +103,9 @@ def drift_summary(publisher: str, nodes: dict[str, DataFrame], key: list[str], c
 
 def drift_columns(publisher: str, nodes: dict[str, DataFrame], key: list[str], columns: list[str]) -> DataFrame:
     """Per replica node and column: keys on both the node and the publisher whose value differs (zeros kept)."""
+    # Exact repeated rows on a node give the same struct, so the max below already counts them once.
     rows = union_all([df.select(*key, F.lit(label).alias(NODE), F.struct(*columns).alias("r"))
-                      for label, df in nodes.items()]).dropDuplicates()
+                      for label, df in nodes.items()])
     per_key = rows.groupBy(*key).agg(*[F.max(F.when(F.col(NODE) == label, F.col("r"))).alias(label)
                                        for label in nodes])
     p = F.col(publisher)

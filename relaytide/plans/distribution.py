@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from relaytide.operators import routing
 from relaytide.operators.changelog import publish, read_log
-from relaytide.operators.verify import union_all
+from relaytide.operators.verify import distinct_rows, union_all
 from relaytide.session import run_dir
 from relaytide.sources import storage
 from relaytide.sources.tables import read_table
@@ -21,7 +21,7 @@ def _messages(spark: SparkSession, root: str) -> DataFrame:
     """Distinct change rows of both logs counted per message (table, publisher, statement)."""
     frames = []
     for name in ("invoice_changes", "order_changes"):
-        frames.append(read_table(spark, root, name).dropDuplicates()
+        frames.append(distinct_rows(read_table(spark, root, name), [TABLE, PUB, SEQ])
                       .groupBy(TABLE, PUB, SEQ).agg(F.count(F.lit(1)).alias("rows")))
     return frames[0].unionByName(frames[1])
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from relaytide.operators import changelog as cl
 from relaytide.operators import monitor as mon
 from relaytide.operators.validate import message_verdicts
-from relaytide.operators.verify import union_all
+from relaytide.operators.verify import distinct_rows, union_all
 from relaytide.plans.replication import middle_position
 from relaytide.session import run_dir
 from relaytide.sources import storage
@@ -31,9 +31,9 @@ def column_update_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 def _both_logs(spark: SparkSession, root: str) -> DataFrame:
     cols = [PUB, SEQ, TABLE, OP, "_committed", "_received"]
-    inv = read_table(spark, root, "invoice_changes").dropDuplicates()
-    orders = read_table(spark, root, "order_changes").dropDuplicates()
-    return inv.select(*cols).unionByName(orders.select(*cols))
+    inv = distinct_rows(read_table(spark, root, "invoice_changes"), cols)
+    orders = distinct_rows(read_table(spark, root, "order_changes"), cols)
+    return inv.unionByName(orders)
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
