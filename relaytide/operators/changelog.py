@@ -54,10 +54,20 @@ def read_log(spark: SparkSession, log_path: str, spec: TableSpec, streaming: boo
     return spark.read.schema(log_schema(spec)).parquet(log_path)
 
 
-def read_changes(log: DataFrame, after_seq: int, batch_messages: int = 1000) -> DataFrame:
+def read_changes(log: DataFrame, after_seq: int, batch_messages: int = 1000,
+                 columns: list[str] | None = None) -> DataFrame:
     """Distinct rows pending after ``after_seq`` with ``batch``: whole messages, ``batch_messages`` per batch,
-    numbered in ``(_seq, _pub)`` order. The numbering never gathers the log in one task."""
-    pending = log.filter(F.col(SEQ) > after_seq).dropDuplicates()
+    numbered in ``(_seq, _pub)`` order. The numbering never gathers the log in one task.
+
+    With ``columns``, only those columns (plus ``_pub`` and ``_seq``) of each distinct row are kept, and
+    rows are deduplicated on a digest instead of shuffling whole rows.
+    """
+    from relaytide.operators.verify import distinct_rows
+    pending = log.filter(F.col(SEQ) > after_seq)
+    if columns is None:
+        pending = pending.dropDuplicates()
+    else:
+        pending = distinct_rows(pending, [PUB, SEQ] + [c for c in columns if c not in (PUB, SEQ)])
     messages = global_position(pending.select(SEQ, PUB).dropDuplicates(), [SEQ, PUB], name="__rt_pos")
     batches = messages.select(SEQ, PUB, (F.col("__rt_pos") / batch_messages).cast("int").alias("batch"))
     return pending.join(batches, [SEQ, PUB])

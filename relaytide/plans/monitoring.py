@@ -81,7 +81,7 @@ def read_changes(spark: SparkSession, root: str, after_seq: int | None = None,
     """Distinct pending rows after ``after_seq`` (default: mid-log), cut into batches of whole messages."""
     log = read_table(spark, root, "invoice_changes")
     a = middle_position(log) if after_seq is None else after_seq
-    return cl.read_changes(log, a, batch_messages).select("batch", PUB, SEQ, OP, "invoice_id")
+    return cl.read_changes(log, a, batch_messages, [OP, "invoice_id"]).select("batch", PUB, SEQ, OP, "invoice_id")
 
 
 def snapshot_rule_breaks(invoices: DataFrame) -> DataFrame:
