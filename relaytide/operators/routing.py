@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from relaytide.spec import PUB, TABLE
 
 ANY = "\u0000any"  # stands for "all publishers" / "all tables"; no real name starts with NUL
+BROADCAST_SUBSCRIPTIONS = 100_000  # covering subscription rows broadcast to every task
 
 
 def covering_subscriptions(subscriptions: DataFrame, delivery: str = "service") -> DataFrame:
@@ -34,6 +35,10 @@ def fan_out(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
     probes = probes.select("*", F.col("__rt_probe.pk").alias("__rt_pk"),
                            F.col("__rt_probe.tk").alias("__rt_tk")).drop("__rt_probe")
     subs = covering_subscriptions(subscriptions).dropDuplicates()
+    # Every message probes the (any, any) key, so a shuffle join would gather all messages in one task;
+    # the subscription table is a control table, broadcast once its size is checked.
+    if subs.count() <= BROADCAST_SUBSCRIPTIONS:
+        subs = F.broadcast(subs)
     delivered = probes.join(subs, ["__rt_pk", "__rt_tk"]).drop("__rt_pk", "__rt_tk")
     return delivered.dropDuplicates(["subscriber_id", TABLE, PUB, "_seq"])
 
