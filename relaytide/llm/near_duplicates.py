@@ -122,6 +122,58 @@ def _fingerprint(text: str) -> Column:
     return F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")))
 
 
+def _star_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (``id``, ``leader``): every text of a band with the one that shares most bands with most texts.
+
+    That one is the likeliest origin of a group of near copies, and so is close to more of them than others are.
+    """
+    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = members.join(shared, "band").checkpoint()
+    members = members.join(members.groupBy("id").agg(F.sum("n").alias("met")), "id")
+    leaders = members.groupBy("band").agg(F.max(F.struct("met", "id"))["id"].alias("leader"))
+    return members.join(leaders, "band").where("id <> leader").select("id", "leader").distinct().checkpoint()
+
+
+def _compare(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Each pair with the exact verdict ``linked``, the sizes of both sets and what they share.
+
+    ``own`` holds the least n-grams that ``id`` has and ``leader`` lacks, as many as :func:`_pairs_across` needs.
+    """
+    sides = pairs.join(sets.toDF("id", "of_id"), "id").join(sets.toDF("leader", "of_leader"), "leader")
+    sides = sides.select("id", "leader", "of_id", "of_leader", F.size("of_id").alias("size"), F.size("of_leader").alias("leader_size"),
+                         F.size(F.array_intersect("of_id", "of_leader")).alias("shared"))
+    needed = F.greatest(F.ceil(threshold * F.col("size") - F.col("shared")), F.lit(1))
+    own = F.slice(F.array_sort(F.array_except("of_id", "of_leader")), F.lit(1),
+                  F.greatest(F.col("size") - F.col("shared") - needed + 1, F.lit(0)).cast("int"))
+    return sides.select("id", "leader", "size", "leader_size", "shared", own.alias("own"),
+                        (F.col("shared") >= threshold * (F.col("size") + F.col("leader_size") - F.col("shared"))).alias("linked"))
+
+
+def _pairs_across(compared: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of texts that met the same leader, are of different classes, and may still be similar.
+
+    What two texts share lies inside the leader's set or outside it. If the part inside can't reach the
+    threshold, which the sizes tell, they must share n-grams that the leader lacks, and then the least of these
+    is among the ``own`` ones of both. So a group of near copies isn't compared pair by pair.
+    """
+    placed = compared.join(roots.toDF("id", "root"), "id", "left").join(roots.toDF("leader", "leader_root"), "leader", "left").select(
+        "leader", "id", "size", "leader_size", "shared", "own", F.coalesce("root", "id").alias("root"),
+        F.coalesce("leader_root", "leader").alias("leader_root")).checkpoint()
+    outside = placed.where("root <> leader_root")
+    a, b = outside.alias("a"), placed.alias("b")
+    inside = F.least("a.shared", "b.shared")
+    # The leader is not similar to a text outside its class, so only a smaller set can match inside it.
+    smaller = a.join(b.where("size < leader_size"), (F.col("a.leader") == F.col("b.leader")) & (F.col("a.root") != F.col("b.root"))
+                     & (inside >= threshold * (F.col("a.size") + F.col("b.size") - inside)))
+
+    def own(side: DataFrame) -> DataFrame:
+        return side.select("leader", "id", "root", F.explode("own").alias("gram"))
+    beyond = own(outside).alias("a").join(own(placed).alias("b"), (F.col("a.leader") == F.col("b.leader"))
+                                          & (F.col("a.gram") == F.col("b.gram")) & (F.col("a.root") != F.col("b.root")))
+    ids = [F.greatest("a.id", "b.id").alias("id"), F.least("a.id", "b.id").alias("leader")]
+    return smaller.select(*ids).union(beyond.select(*ids)).distinct()
+
+
 def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = NGRAM,
                   threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """One row per distinct text: ``print`` (MD5), ``first`` (its least key), ``copies``, ``links``, ``class``, ``leads``.
@@ -132,8 +184,8 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
 
     Equal texts are joined first. Texts that share a band meet by shuffle on the band's hash, and each is
     compared with one leader of the band, so a group of thousands of near copies needs thousands of comparisons
-    and not all pairs. Where a band then still holds texts of different classes, those outside its leader's
-    class are compared with the other classes, so no link between classes is missed.
+    and not all pairs. Texts that stay outside their leader's class are then compared with those others under
+    the same leader that they can still be similar to, so no link between classes is missed.
     """
     bands, rows = choose_bands(threshold, recall)
 
@@ -149,36 +201,22 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
                                         F.first("bands").alias("bands"))
     texts = texts.withColumn("id", F.monotonically_increasing_id()).checkpoint()
 
-    members = texts.select("id", F.explode("bands").alias("band"))
-    leaders = members.groupBy("band").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    members = members.join(leaders, "band").checkpoint()
-
-    met = members.select("id").distinct()
-    met = met.join(texts.select("id", "print", "first"), "id")
+    pairs = _star_pairs(texts.select("id", F.explode("bands").alias("band")))
+    met = pairs.select(F.explode(F.array("id", "leader")).alias("id")).distinct().join(texts.select("id", "print", "first"), "id")
     held = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), _fingerprint(text).alias("print"))
     held = held.join(met, (held["print"] == met["print"]) & held["key"].eqNullSafe(met["first"])).select("id", "text")
     sets = held.dropDuplicates(["id"]).select("id", F.pandas_udf(gram_set, "array<bigint>")("text").alias("grams")).checkpoint()
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        sides = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-        shared = F.size(F.array_intersect("of_a", "of_b"))
-        return sides.select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b")).alias("total")).where(
-            F.col("shared") >= threshold * (F.col("total") - F.col("shared"))).select("a", "b").checkpoint()
-
-    links = verified(members.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct())
+    compared = _compare(pairs, sets, threshold).checkpoint()
+    links = compared.where("linked").select("id", "leader")
     roots = components(links)
-    placed = members.join(roots.toDF("id", "root"), "id", "left").join(roots.toDF("leader", "leader_root"), "leader", "left").select(
-        "band", "id", F.coalesce("root", "id").alias("root"), F.coalesce("leader_root", "leader").alias("leader_root"),
-        (F.col("id") == F.col("leader")).alias("leads"))
-    outside = placed.where("root <> leader_root").select("band", F.col("id").alias("a"), F.col("root").alias("a_root"))
-    across = outside.join(placed.where("not leads"), "band").where("root <> a_root").select(
-        F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b")).distinct()
-    more = verified(across)
+    across = _pairs_across(compared, roots, threshold)
+    more = _compare(across, sets, threshold).where("linked").select("id", "leader").checkpoint()
     if not more.isEmpty():
         links = links.union(more)
         roots = components(links)
 
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
+    degree = links.select(F.explode(F.array("id", "leader")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
     classed = texts.drop("bands").join(roots.toDF("id", "root"), "id", "left").join(degree, "id", "left").select(
         "id", "print", "first", "copies", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("root", "id").alias("class")).checkpoint()
     leading = classed.groupBy("class").agg(F.min(F.struct(F.col("first").isNull(), "first", "id")).alias("least"))
