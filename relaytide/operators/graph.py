@@ -27,7 +27,7 @@ def follow_links(nodes: DataFrame, node: str, link: str) -> DataFrame:
     state = hop.select(
         F.col(node).alias("id"),
         F.coalesce("nxt", node).alias("end"),
-        F.when(F.col("nxt").isNotNull(), 1).otherwise(0).alias("len"))
+        F.col("nxt").isNotNull().cast("long").alias("len"))
     terminal = hop.filter(F.col("nxt").isNull()).select(F.col(node).alias("end"), F.lit(True).alias("t"))
     state = state.join(terminal, "end", "left").select("id", "end", "len", F.coalesce("t", F.lit(False)).alias("fin"))
     state = state.checkpoint()

@@ -25,6 +25,20 @@ def covering_subscriptions(subscriptions: DataFrame, delivery: str = "service")
                     F.coalesce("object_name", F.lit(ANY)).alias("__rt_tk")))
 
 
+def join_control_table(rows: DataFrame, control: DataFrame, on: list[str]) -> DataFrame:
+    """Equi-join with a control table, a single key of which may match every row.
+
+    A control table of a checked size is broadcast. A larger one is copied to as many slices as there are
+    shuffle partitions, over which the rows are dealt, so no task gets all rows of a key.
+    """
+    if control.count() <= BROADCAST_SUBSCRIPTIONS:
+        return rows.join(F.broadcast(control), on)
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("__rt_slice", F.pmod(F.xxhash64(*rows.columns), F.lit(slices)).cast("int"))
+    copies = control.withColumn("__rt_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    return dealt.join(copies, [*on, "__rt_slice"]).drop("__rt_slice")
+
+
 def fan_out(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Each message once per subscriber whose service subscription covers it (any number of subscribers)."""
     probes = messages.withColumn("__rt_probe", F.explode(F.array(
@@ -35,11 +49,8 @@ def fan_out(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
     probes = probes.select("*", F.col("__rt_probe.pk").alias("__rt_pk"),
                            F.col("__rt_probe.tk").alias("__rt_tk")).drop("__rt_probe")
     subs = covering_subscriptions(subscriptions).dropDuplicates()
-    # Every message probes the (any, any) key, so a shuffle join would gather all messages in one task;
-    # the subscription table is a control table, broadcast once its size is checked.
-    if subs.count() <= BROADCAST_SUBSCRIPTIONS:
-        subs = F.broadcast(subs)
-    delivered = probes.join(subs, ["__rt_pk", "__rt_tk"]).drop("__rt_pk", "__rt_tk")
+    # Every message probes the (any, any) key.
+    delivered = join_control_table(probes, subs, ["__rt_pk", "__rt_tk"]).drop("__rt_pk", "__rt_tk")
     return delivered.dropDuplicates(["subscriber_id", TABLE, PUB, "_seq"])
 
 

@@ -81,6 +81,8 @@ def split_messages(changes: DataFrame, spec: TableSpec, message: tuple[str, ...]
     broadcasts when the rejected set is small (the usual case).
     """
     verdicts = message_verdicts(changes, spec, message, versions)
-    rejected = verdicts.filter(~F.col("accepted")).select(*message)
-    accepted = changes.dropDuplicates().join(rejected, list(message), "left_anti")
+    rejected = verdicts.filter(~F.col("accepted")).select(*[F.col(c).alias(f"__rt_bad{c}") for c in message])
+    # A message without a publisher is a message too, so nulls match.
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__rt_bad{c}")) for c in message])
+    accepted = changes.dropDuplicates().join(rejected, same, "left_anti")
     return accepted, verdicts

@@ -11,7 +11,7 @@ from relaytide.operators.changelog import publish, read_log
 from relaytide.operators.verify import distinct_rows, union_all
 from relaytide.session import run_dir
 from relaytide.sources import storage
-from relaytide.sources.tables import read_table
+from relaytide.sources.tables import output_dir, read_table
 from relaytide.spec import INVOICES, PUB, SALES_ORDERS, SEQ, TABLE
 
 SNAPSHOTS = {"Sales.Invoices": "invoices", "Sales.Orders": "sales_orders"}
@@ -28,7 +28,7 @@ def _messages(spark: SparkSession, root: str) -> DataFrame:
 
 def fan_out(spark: SparkSession, root: str) -> DataFrame:
     """Deliveries per subscriber, written as one folder per subscriber and read back."""
-    out = run_dir(spark, "fan_out", root)
+    out = output_dir(spark, "fan_out", root, "invoice_changes", "order_changes", "subscriptions")
     delivered = routing.fan_out(_messages(spark, root), read_table(spark, root, "subscriptions"))
     storage.write_once(delivered.select("subscriber_id", TABLE, PUB, SEQ, "rows"), f"{out}/deliveries",
                        partition_by=["subscriber_id"])
@@ -38,36 +38,24 @@ def fan_out(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{out}/deliveries").select("subscriber_id", TABLE, PUB, SEQ, "rows")
 
 
-MAX_SUBSCRIBERS = 10_000
-
-
-def subscriber_list(pairs: DataFrame) -> list[str]:
-    """Subscriber ids from the subscription control table, refusing an unreasonably long list."""
-    ids = [r[0] for r in pairs.select("subscriber_id").distinct().limit(MAX_SUBSCRIBERS + 1).collect()]
-    if len(ids) > MAX_SUBSCRIBERS:
-        raise ValueError(f"more than {MAX_SUBSCRIBERS} subscribers; seed them in groups")
-    return sorted(ids)
-
-
 def seed_replicas(spark: SparkSession, root: str) -> DataFrame:
     """Version 0 of every subscriber's replica of each table it takes, copied from the snapshot in one job per table."""
-    out = run_dir(spark, "seed_replicas", root)
+    out = output_dir(spark, "seed_replicas", root, *SNAPSHOTS.values(), "subscriptions")
     pairs = routing.subscribed_tables(read_table(spark, root, "subscriptions"), list(SNAPSHOTS))
     frames = []
     for object_name, table in SNAPSHOTS.items():
-        subscribers = subscriber_list(pairs.filter(F.col("object_name") == object_name))
         snapshot = read_table(spark, root, table)
         path = storage.version_path(f"{out}/{table}", 0)
         # One scan of the snapshot writes every subscriber's copy (one folder each).
-        copies = snapshot.withColumn("subscriber_id", F.explode(F.array(*[F.lit(s) for s in subscribers])))
-        if subscribers:
-            storage.write_once(copies, path, partition_by=["subscriber_id"])
-        else:
-            continue
-        seeded = spark.read.parquet(path)
-        frames.append(seeded.groupBy("subscriber_id").agg(F.count(F.lit(1)).alias("row_count"))
+        copies = routing.join_control_table(snapshot.withColumn("object_name", F.lit(object_name)),
+                                            pairs.filter(F.col("object_name") == object_name), ["object_name"])
+        storage.write_once(copies.drop("object_name"), path, partition_by=["subscriber_id"])
+        schema = T.StructType([*snapshot.schema.fields, T.StructField("subscriber_id", T.StringType())])
+        frames.append(spark.read.schema(schema).parquet(path).groupBy("subscriber_id").agg(F.count(F.lit(1)).alias("row_count"))
                       .select("subscriber_id", F.lit(object_name).alias("object_name"), "row_count"))
-    return union_all(frames)
+    # A subscriber of an empty snapshot has a replica without rows.
+    return pairs.join(union_all(frames), ["subscriber_id", "object_name"], "left").select(
+        "subscriber_id", "object_name", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"))
 
 
 def publish_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from relaytide.operators import edits as ed
 from relaytide.operators.verify import union_all
-from relaytide.session import run_dir
 from relaytide.sources import storage
-from relaytide.sources.tables import read_table
+from relaytide.sources.tables import output_dir, read_table
 from relaytide.spec import INVOICES
 
 EDIT_STAMP = "2026-01-02 00:00:00"
@@ -29,7 +28,7 @@ def update_where(spark: SparkSession, root: str) -> DataFrame:
 
 def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
     """Delete credit-note invoices with their lines and transactions; report rows before, deleted and after."""
-    out = run_dir(spark, "cascade_delete", root)
+    out = output_dir(spark, "cascade_delete", root, "invoices", "invoice_lines", "customer_transactions")
     invoices = read_table(spark, root, "invoices")
     children = {"invoice_lines": (read_table(spark, root, "invoice_lines"), "invoice_id"),
                 "customer_transactions": (read_table(spark, root, "customer_transactions"), "invoice_id")}
@@ -56,7 +55,7 @@ def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
 
 def clone_rows(spark: SparkSession, root: str) -> DataFrame:
     """Copy invoices with ``delivery_method_id = 3`` under fresh keys; writes invoices plus clones."""
-    out = run_dir(spark, "clone_rows", root)
+    out = output_dir(spark, "clone_rows", root, "invoices")
     invoices = read_table(spark, root, "invoices")
     res = ed.clone_rows(invoices, F.col("delivery_method_id") == 3, "invoice_id", "source_invoice_id")
     storage.write_once(res.table, f"{out}/invoices")

@@ -12,9 +12,8 @@ from relaytide.operators import monitor as mon
 from relaytide.operators.validate import message_verdicts
 from relaytide.operators.verify import distinct_rows, union_all
 from relaytide.plans.replication import middle_position
-from relaytide.session import run_dir
 from relaytide.sources import storage
-from relaytide.sources.tables import read_table
+from relaytide.sources.tables import output_dir, read_table
 from relaytide.spec import INVOICES, OP, PUB, SALES_ORDERS, SEQ, TABLE
 
 PUBLICATION = ("Sales.Invoices",)
@@ -93,7 +92,7 @@ def snapshot_rule_breaks(invoices: DataFrame) -> DataFrame:
 
 def validate_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Rule breaks of the invoice snapshot; failing rows go to a quarantine table, the rest pass on."""
-    out = run_dir(spark, "validate_snapshot", root)
+    out = output_dir(spark, "validate_snapshot", root, "invoices")
     invoices = read_table(spark, root, "invoices")
     breaks = snapshot_rule_breaks(invoices)
     broken = reduce(lambda a, b: a | b,

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from relaytide.operators.apply import apply_changes, apply_only, as_of
 from relaytide.operators.capture import diff_images
 from relaytide.operators.validate import message_verdicts, split_messages
-from relaytide.session import run_dir
 from relaytide.sources import storage
-from relaytide.sources.deadletter import change_dead_letters, message_summary, write_dead_letters
-from relaytide.sources.tables import read_table
+from relaytide.sources.deadletter import change_dead_letters, message_summary, read_dead_letters, write_dead_letters
+from relaytide.sources.tables import output_dir, read_table
 from relaytide.spec import DELETE, INSERT, INVOICES, SALES_ORDERS, SEQ, UPDATE, TableSpec
 
 
@@ -45,13 +44,13 @@ def replicate(spark: SparkSession, base: DataFrame, log: DataFrame, spec: TableS
         write_dead_letters(change_dead_letters(rejected_rows, verdicts, batch), dead_path)
         accepted = distinct.join(rejected, ["_pub", "_seq"], "left_anti")
         storage.write_once(apply_changes(base, accepted, spec), version)
-    dead = spark.read.parquet(dead_path).filter(F.col("batch") == batch)
+    dead = read_dead_letters(spark, dead_path).filter(F.col("batch") == batch)
     return spark.read.schema(spec.schema).parquet(version), dead
 
 
 def _replicate_job(spark: SparkSession, root: str, base_name: str, log_name: str, spec: TableSpec,
                    job: str) -> DataFrame:
-    out = run_dir(spark, job, root)
+    out = output_dir(spark, job, root, base_name, log_name)
     replica, _ = replicate(spark, read_table(spark, root, base_name), read_table(spark, root, log_name), spec, out)
     return replica
 
@@ -73,7 +72,7 @@ def valid_log(spark: SparkSession, root: str, name: str = "invoice_changes", spe
     share the stage instead of each validating the log again.
     """
     from relaytide.spec import change_schema
-    path = f"{run_dir(spark, 'valid_log', root, name)}/rows"
+    path = f"{output_dir(spark, 'valid_log', root, name)}/rows"
     if not storage.is_committed(spark, path):
         accepted, _ = split_messages(read_table(spark, root, name), spec)
         storage.write_once(accepted, path)
@@ -122,14 +121,14 @@ def net_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def dead_letter_changes(spark: SparkSession, root: str) -> DataFrame:
     """Invalid invoice change messages with reason, distinct rows and dead-letter time, read from the table."""
-    out = run_dir(spark, "dead_letter_changes", root)
+    out = output_dir(spark, "dead_letter_changes", root, "invoice_changes")
     log = read_table(spark, root, "invoice_changes")
     accepted, verdicts = split_messages(log, INVOICES)
     dead_path = f"{out}/dead_letters"
     rejected = verdicts.filter(~F.col("accepted")).select("_pub", "_seq")
     rows = log.dropDuplicates().join(rejected, ["_pub", "_seq"], "left_semi")
     write_dead_letters(change_dead_letters(rows, verdicts, 0), dead_path)
-    return message_summary(spark.read.parquet(dead_path))
+    return message_summary(read_dead_letters(spark, dead_path))
 
 
 def reject_invalid_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -9,12 +9,16 @@ batches are untouched (dynamic partition overwrite).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from relaytide.spec import PUB, SEQ, TABLE
 
-DEAD_LETTER_COLUMNS = ("id", PUB, SEQ, "message_type", "reason", "payload", "dead_lettered_at", "batch")
+S, L = T.StringType(), T.LongType()
+DEAD_LETTER_SCHEMA = T.StructType([T.StructField(name, kind) for name, kind in (
+    ("id", S), (PUB, S), (SEQ, L), ("message_type", S), ("reason", S), ("payload", S),
+    ("dead_lettered_at", T.TimestampType()), ("batch", L))])
 
 
 def change_dead_letters(rejected_rows: DataFrame, verdicts: DataFrame, batch: int,
@@ -37,6 +41,11 @@ def write_dead_letters(dead: DataFrame, path: str) -> None:
      .partitionBy("batch").parquet(path))
 
 
+def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
+    """The dead-letter table at ``path``; the schema is declared, as a clean log leaves no file to infer it from."""
+    return spark.read.schema(DEAD_LETTER_SCHEMA).parquet(path)
+
+
 def message_summary(dead: DataFrame) -> DataFrame:
     """One row per dead-lettered message: reason, distinct rows and when it was written."""
     return dead.groupBy(PUB, SEQ).agg(F.first("reason").alias("reason"),

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from relaytide.session import run_dir
+from relaytide.sources.storage import content_key
 from relaytide.spec import INVOICES, SALES_ORDERS, change_schema
 
 L, I, D, S, B, TS, DB = (T.LongType(), T.IntegerType(), T.DateType(), T.StringType(), T.BooleanType(),
@@ -63,3 +65,11 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of a data folder, read with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+
+
+def output_dir(spark: SparkSession, job: str, root: str, *tables: str) -> str:
+    """Output folder of a job over the present files of its input tables.
+
+    A rerun over unchanged tables finds its own committed work; once a table changes, the job starts anew.
+    """
+    return run_dir(spark, job, root, content_key(spark, *[table_path(root, t) for t in tables]))

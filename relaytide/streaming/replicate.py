@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from relaytide.operators.apply import apply_changes, order_token
 from relaytide.operators.validate import split_messages
 from relaytide.sources import storage
-from relaytide.sources.deadletter import change_dead_letters, message_summary
+from relaytide.sources.deadletter import DEAD_LETTER_SCHEMA, change_dead_letters, message_summary
 from relaytide.spec import PUB, SEQ, TableSpec
 
 
@@ -108,8 +108,7 @@ def current_replica(spark: SparkSession, out: str, snapshot: DataFrame, spec: Ta
 def read_dead_letters(spark: SparkSession, out: str) -> DataFrame:
     """One row per dead-lettered message, as of the latest batch that judged it (late rows can change a reason)."""
     path = f"{out}/dead_letters"
-    if not storage.exists(spark, path):
-        return None
-    dead = spark.read.parquet(path)
+    schema = DEAD_LETTER_SCHEMA
+    dead = spark.read.schema(schema).parquet(path) if storage.exists(spark, path) else spark.createDataFrame([], schema)
     latest = dead.groupBy(PUB, SEQ).agg(F.max("batch").alias("batch"))
     return message_summary(dead.join(latest, [PUB, SEQ, "batch"], "left_semi"))
