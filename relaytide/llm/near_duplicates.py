@@ -19,6 +19,7 @@ RECALL = 0.999
 MAX_HASHES = 96
 CACHED_WORDS = 1_000_000
 SHARD_GRAMS = 1_000_000
+FILTER_BITS = 25
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -122,6 +123,25 @@ def _fingerprint(text: str) -> Column:
     return F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")))
 
 
+def _row_mark(fingerprint: Column, key: Column) -> Column:
+    """Tells rows apart by text and key in one column that is never null."""
+    return F.concat(fingerprint, F.coalesce(F.concat(F.lit("="), key.cast("string")), F.lit("")).cast("binary"))
+
+
+def _likely_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``print`` is in ``wanted``, and a few others.
+
+    A bitmap of hashed prints, 4 MB at most, goes to every task. The exact join that follows then doesn't have
+    to shuffle the texts of all rows.
+    """
+    place = F.pmod(F.xxhash64("print"), F.lit(1 << FILTER_BITS))
+    part, bit = F.shiftright(place, 15), place.bitwiseAND(F.lit((1 << 15) - 1))
+    bitmap = wanted.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.col("bits").substr((F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    mask = F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (place % 8 + 1).cast("int"))
+    return rows.withColumn("part", part).join(F.broadcast(bitmap), "part").where(byte.bitwiseAND(mask) != 0).select(*rows.columns)
+
+
 def _star_pairs(members: DataFrame) -> DataFrame:
     """Pairs (``id``, ``leader``): every text of a band with the one that shares most bands with most texts.
 
@@ -202,9 +222,10 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
     texts = texts.withColumn("id", F.monotonically_increasing_id()).checkpoint()
 
     pairs = _star_pairs(texts.select("id", F.explode("bands").alias("band")))
-    met = pairs.select(F.explode(F.array("id", "leader")).alias("id")).distinct().join(texts.select("id", "print", "first"), "id")
+    met = pairs.select(F.explode(F.array("id", "leader")).alias("id")).distinct().join(
+        texts.select("id", "print", "first"), "id").checkpoint()
     held = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), _fingerprint(text).alias("print"))
-    held = held.join(met, (held["print"] == met["print"]) & held["key"].eqNullSafe(met["first"])).select("id", "text")
+    held = _likely_in(held, met).join(met, (held["print"] == met["print"]) & held["key"].eqNullSafe(met["first"])).select("id", "text")
     sets = held.dropDuplicates(["id"]).select("id", F.pandas_udf(gram_set, "array<bigint>")("text").alias("grams")).checkpoint()
 
     compared = _compare(pairs, sets, threshold).checkpoint()
@@ -238,8 +259,8 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", **opt
 
 def keep_one_each(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """One document of each class of :func:`join_similar`, that with the least key, with its columns unchanged."""
-    mark, first = fresh(docs, "print"), fresh(docs, "first")
-    kept = similar_texts(docs, key, text, **options).where("leads").select(F.col("print").alias(mark), F.col("first").alias(first))
-    marked = docs.withColumn(mark, _fingerprint(text)).withColumn(first, F.col(key))
-    left = marked.alias("d").join(kept.alias("k"), (F.col(f"d.{mark}") == F.col(f"k.{mark}")) & F.col(f"d.{first}").eqNullSafe(F.col(f"k.{first}")), "left_semi")
-    return left.dropDuplicates([mark, first]).select(*docs.columns)
+    mark = fresh(docs, "mark")
+    kept = similar_texts(docs, key, text, **options).where("leads").select(_row_mark(F.col("print"), F.col("first")).alias(mark))
+    # Both steps need the rows dealt by the same column, so the texts are shuffled once.
+    marked = docs.withColumn(mark, _row_mark(_fingerprint(text), F.col(key)))
+    return marked.join(kept, mark, "left_semi").dropDuplicates([mark]).select(*docs.columns)
