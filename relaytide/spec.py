@@ -80,6 +80,19 @@ def _schema(cols: list[tuple[str, T.DataType]]) -> T.StructType:
 
 L, I, D, S, B, TS = T.LongType(), T.IntegerType(), T.DateType(), T.StringType(), T.BooleanType(), T.TimestampNTZType()
 
+ISO_TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
+
+
+def _delivery_text(name: str) -> str:
+    """SQL for a top-level string of the delivery document; null unless the whole text is one JSON value.
+
+    The parser passes over what follows a value, so the text is read as the only element of an array.
+    """
+    doc = "try_parse_json(concat('[', returned_delivery_data, ']'))"
+    return (f"CASE WHEN schema_of_variant(variant_get({doc}, '$[0].{name}')) = 'STRING' AND variant_get({doc}, '$[1]') IS NULL "
+            f"THEN variant_get({doc}, '$[0].{name}', 'string') END")
+
+
 INVOICES = TableSpec(
     name="Sales.Invoices",
     schema=_schema([
@@ -102,11 +115,9 @@ INVOICES = TableSpec(
     # from the delivery document (top-level string fields only).
     derived={
         "confirmed_delivery_time":
-            "CASE WHEN schema_of_variant(variant_get(try_parse_json(returned_delivery_data), '$.delivered_at')) = 'STRING' "
-            "THEN try_cast(variant_get(try_parse_json(returned_delivery_data), '$.delivered_at', 'string') AS TIMESTAMP_NTZ) END",
-        "confirmed_received_by":
-            "CASE WHEN schema_of_variant(variant_get(try_parse_json(returned_delivery_data), '$.received_by')) = 'STRING' "
-            "THEN variant_get(try_parse_json(returned_delivery_data), '$.received_by', 'string') END",
+            f"CASE WHEN {_delivery_text('delivered_at')} RLIKE '{ISO_TIME}' "
+            f"THEN try_cast({_delivery_text('delivered_at')} AS TIMESTAMP_NTZ) END",
+        "confirmed_received_by": _delivery_text("received_by"),
     },
     root="Invoices", element="Invoice", type_prefix="Invoice",
 )
