@@ -7,7 +7,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -155,41 +155,56 @@ def _star_pairs(members: DataFrame) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Each pair with the exact verdict ``linked``, the sizes of both sets and what they share.
+    """Each pair with the exact verdict ``linked``, the sizes of both sets, what they share, and ``id``'s ``own`` n-grams."""
+    sides = pairs.join(sets.toDF("id", "of_id"), "id").join(sets.toDF("leader", "of_leader"), "leader")
+    sides = sides.select("id", "leader", F.size("of_id").alias("size"), F.size("of_leader").alias("leader_size"),
+                         F.array_except("of_id", "of_leader").alias("own"))
+    shared = F.col("size") - F.size("own")
+    return sides.select("*", shared.alias("shared"),
+                        (shared >= threshold * (F.col("size") + F.col("leader_size") - shared)).alias("linked"))
+
 
-    ``own`` holds the least n-grams that ``id`` has and ``leader`` lacks, as many as :func:`_pairs_across` needs.
+def _rarest(placed: DataFrame, threshold: float) -> DataFrame:
+    """For each text the rarest of its ``own`` n-grams under the same leader, as many as a search for partners needs.
+
+    Two similar texts of sizes a <= b share at least 2t/(1+t) of a and t of b. What the leader can't account for
+    must be among their own n-grams, so with these in one order a few of the first have to meet: ``early`` ones
+    are enough for the smaller text of a pair. Rare ones come first, so a passage common to many texts is left out.
     """
-    sides = pairs.join(sets.toDF("id", "of_id"), "id").join(sets.toDF("leader", "of_leader"), "leader")
-    sides = sides.select("id", "leader", "of_id", "of_leader", F.size("of_id").alias("size"), F.size("of_leader").alias("leader_size"),
-                         F.size(F.array_intersect("of_id", "of_leader")).alias("shared"))
-    needed = F.greatest(F.ceil(threshold * F.col("size") - F.col("shared")), F.lit(1))
-    own = F.slice(F.array_sort(F.array_except("of_id", "of_leader")), F.lit(1),
-                  F.greatest(F.col("size") - F.col("shared") - needed + 1, F.lit(0)).cast("int"))
-    return sides.select("id", "leader", "size", "leader_size", "shared", own.alias("own"),
-                        (F.col("shared") >= threshold * (F.col("size") + F.col("leader_size") - F.col("shared"))).alias("linked"))
+    own = placed.select("leader", "id", "root", "root_is_leaders", "size", "shared", F.explode("own").alias("gram"))
+    known = own.groupBy("leader", "gram").agg(F.count(F.lit(1)).alias("n"), F.min("root_is_leaders").alias("inside"))
+    place = F.row_number().over(Window.partitionBy("leader", "id").orderBy("n", "gram"))
+
+    def enough(share: float) -> Column:
+        needed = F.greatest(F.ceil(share * F.col("size") - F.col("shared") - 1e-6), F.lit(1))
+        return F.col("place") <= F.col("size") - F.col("shared") - needed + 1
+    return own.join(known, ["leader", "gram"]).withColumn("place", place).where(
+        enough(threshold) & (F.col("n") > 1) & ~F.col("inside")).withColumn("early", enough(2 * threshold / (1 + threshold)))
 
 
 def _pairs_across(compared: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
     """Pairs of texts that met the same leader, are of different classes, and may still be similar.
 
     What two texts share lies inside the leader's set or outside it. If the part inside can't reach the
-    threshold, which the sizes tell, they must share n-grams that the leader lacks, and then the least of these
-    is among the ``own`` ones of both. So a group of near copies isn't compared pair by pair.
+    threshold, which the sizes tell, they must share n-grams that the leader lacks, and then some of the rarest
+    of these are common to both. So a group of near copies isn't compared pair by pair.
     """
     placed = compared.join(roots.toDF("id", "root"), "id", "left").join(roots.toDF("leader", "leader_root"), "leader", "left").select(
         "leader", "id", "size", "leader_size", "shared", "own", F.coalesce("root", "id").alias("root"),
-        F.coalesce("leader_root", "leader").alias("leader_root")).checkpoint()
-    outside = placed.where("root <> leader_root")
-    a, b = outside.alias("a"), placed.alias("b")
-    inside = F.least("a.shared", "b.shared")
+        (F.coalesce("root", "id") == F.coalesce("leader_root", "leader")).alias("root_is_leaders")).checkpoint()
     # The leader is not similar to a text outside its class, so only a smaller set can match inside it.
-    smaller = a.join(b.where("size < leader_size"), (F.col("a.leader") == F.col("b.leader")) & (F.col("a.root") != F.col("b.root"))
+    within = placed.where(F.col("shared") >= threshold * F.col("size"))
+    a, b = within.where(~F.col("root_is_leaders")).alias("a"), within.where("size < leader_size").alias("b")
+    inside = F.least("a.shared", "b.shared")
+    smaller = a.join(b, (F.col("a.leader") == F.col("b.leader")) & (F.col("a.root") != F.col("b.root"))
                      & (inside >= threshold * (F.col("a.size") + F.col("b.size") - inside)))
 
-    def own(side: DataFrame) -> DataFrame:
-        return side.select("leader", "id", "root", F.explode("own").alias("gram"))
-    beyond = own(outside).alias("a").join(own(placed).alias("b"), (F.col("a.leader") == F.col("b.leader"))
-                                          & (F.col("a.gram") == F.col("b.gram")) & (F.col("a.root") != F.col("b.root")))
+    rarest = _rarest(placed, threshold).checkpoint()
+    a, b = rarest.where(~F.col("root_is_leaders")).alias("a"), rarest.alias("b")
+    most = inside + F.least(F.col("a.size") - F.col("a.shared"), F.col("b.size") - F.col("b.shared"))
+    beyond = a.join(b, (F.col("a.leader") == F.col("b.leader")) & (F.col("a.gram") == F.col("b.gram")) & (F.col("a.root") != F.col("b.root"))
+                    & (F.col("a.early") | (F.col("a.size") > F.col("b.size"))) & (F.col("b.early") | (F.col("b.size") > F.col("a.size")))
+                    & (most >= threshold * (F.col("a.size") + F.col("b.size") - most)))
     ids = [F.greatest("a.id", "b.id").alias("id"), F.least("a.id", "b.id").alias("leader")]
     return smaller.select(*ids).union(beyond.select(*ids)).distinct()
 
