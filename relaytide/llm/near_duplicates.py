@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from relaytide.llm.text import fresh, words
+from relaytide.llm.text import words
 
 NGRAM = 5
 THRESHOLD = 0.8
@@ -129,17 +129,18 @@ def _row_mark(fingerprint: Column, key: Column) -> Column:
 
 
 def _likely_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose ``print`` is in ``wanted``, and a few others.
+    """``rows`` with a column ``likely``: true if their ``print`` is in ``wanted``, and for a few others.
 
-    A bitmap of hashed prints, 4 MB at most, goes to every task. The exact join that follows then doesn't have
-    to shuffle the texts of all rows.
+    A bitmap of hashed prints, 4 MB at most, goes to every task. The texts of all other rows then need no
+    shuffle for an exact join.
     """
     place = F.pmod(F.xxhash64("print"), F.lit(1 << FILTER_BITS))
     part, bit = F.shiftright(place, 15), place.bitwiseAND(F.lit((1 << 15) - 1))
     bitmap = wanted.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bits"))
     byte = F.conv(F.hex(F.col("bits").substr((F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     mask = F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (place % 8 + 1).cast("int"))
-    return rows.withColumn("part", part).join(F.broadcast(bitmap), "part").where(byte.bitwiseAND(mask) != 0).select(*rows.columns)
+    return rows.withColumn("part", part).join(F.broadcast(bitmap), "part", "left").select(
+        *rows.columns, F.coalesce(byte.bitwiseAND(mask) != 0, F.lit(False)).alias("likely"))
 
 
 def _star_pairs(members: DataFrame) -> DataFrame:
@@ -240,7 +241,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
     met = pairs.select(F.explode(F.array("id", "leader")).alias("id")).distinct().join(
         texts.select("id", "print", "first"), "id").checkpoint()
     held = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), _fingerprint(text).alias("print"))
-    held = _likely_in(held, met).join(met, (held["print"] == met["print"]) & held["key"].eqNullSafe(met["first"])).select("id", "text")
+    held = _likely_in(held, met).where("likely").join(met, (held["print"] == met["print"]) & held["key"].eqNullSafe(met["first"])).select("id", "text")
     sets = held.dropDuplicates(["id"]).select("id", F.pandas_udf(gram_set, "array<bigint>")("text").alias("grams")).checkpoint()
 
     compared = _compare(pairs, sets, threshold).checkpoint()
@@ -274,8 +275,12 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", **opt
 
 def keep_one_each(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """One document of each class of :func:`join_similar`, that with the least key, with its columns unchanged."""
-    mark = fresh(docs, "mark")
-    kept = similar_texts(docs, key, text, **options).where("leads").select(_row_mark(F.col("print"), F.col("first")).alias(mark))
-    # Both steps need the rows dealt by the same column, so the texts are shuffled once.
-    marked = docs.withColumn(mark, _row_mark(_fingerprint(text), F.col(key)))
-    return marked.join(kept, mark, "left_semi").dropDuplicates([mark]).select(*docs.columns)
+    classes = similar_texts(docs, key, text, **options).checkpoint()
+    rows = docs.select(F.struct("*").alias("row"), _fingerprint(text).alias("print"), F.col(key).alias("key"))
+    rows = _likely_in(rows, classes.where("copies > 1 or links > 0").select("print"))
+    kept = classes.where("leads").select(_row_mark(F.col("print"), F.col("first")).alias("mark"))
+    # Texts without a partner stay where they are. Both steps for the others need them dealt by the same column,
+    # so these are shuffled once.
+    others = rows.where("likely").withColumn("mark", _row_mark(F.col("print"), F.col("key")))
+    others = others.join(kept, "mark", "left_semi").dropDuplicates(["mark"])
+    return rows.where("not likely").select("row.*").union(others.select("row.*"))
