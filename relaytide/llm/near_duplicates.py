@@ -17,7 +17,7 @@ NGRAM = 5
 THRESHOLD = 0.8
 RECALL = 0.999
 MAX_HASHES = 96
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 100_000
 SHARD_GRAMS = 1_000_000
 FILTER_BITS = 25
 MIX = np.uint64(0x9E3779B97F4A7C15)
