@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from relaytide.llm.text import fresh, words
 
 WINDOW = 10
-SHARD_CHARS = 32 << 20
+SHARD_CHARS = 8 << 20
 BLOCK_CHARS = 16_000_000
 
 
@@ -136,7 +136,7 @@ RESULT = "n_words bigint, spans array<struct<start:bigint,end:bigint>>, items ar
 
 
 def _searcher(tests: Broadcast) -> Callable[[pd.Series], pd.DataFrame]:
-    """A function that searches each batch of texts, in shards of about 32 million characters."""
+    """A function that searches each batch of texts, in shards of about 8 million characters."""
     def search(texts: pd.Series) -> pd.DataFrame:
         out, shard, size = [], [], 0
         for i, text in enumerate(texts):
