@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from relaytide.operators.apply import _before_everything, order_token
 from relaytide.plans.skew import HOT_KEY_LIMIT
-from relaytide.spec import DELETE, INSERT, OP, SEQ, UPDATE, UPDATED, TableSpec, conform_changes
+from relaytide.spec import DELETE, INSERT, OP, PUB, SEQ, UPDATE, UPDATED, TableSpec, conform_changes
 
 _O, _SEG = "__rt_o", "__rt_seg"
 SEGMENT_ROWS = 1_000_000
@@ -135,16 +135,35 @@ def versions(replica: DataFrame, changes: DataFrame, spec: TableSpec, segment_ro
         F.col("valid_to_seq").isNull().alias("is_current"), *vals)
 
 
+def _value_before(c: str, key: list[str]) -> Column:
+    """A column's value just before each applied event."""
+    before = Window.partitionBy(*key, _SEG).orderBy(_O).rowsBetween(Window.unboundedPreceding, -1)
+    here = F.max(F.when(_assigns(c), F.struct(F.col(_O).alias("o"), F.col(c).alias("v")))).over(before)
+    return F.greatest(F.col(_last(c)), here)["v"]
+
+
+def value_changes(replica: DataFrame, changes: DataFrame, spec: TableSpec, segment_rows: int = SEGMENT_ROWS,
+                  hot_limit: int = HOT_KEY_LIMIT) -> DataFrame:
+    """One row per value that an update really changed: key, _seq, _pub, column_name, old_value and new_value as text."""
+    key, vals = list(spec.key), spec.values
+    ev = applied_events(replica, changes, spec, segment_rows, hot_limit)
+    ev = ev.select(*key, SEQ, F.col(_O)["p"].alias(PUB), OP, UPDATED, *vals,
+                   *[_value_before(c, key).alias(f"__rt_old_{c}") for c in vals]).filter(F.col(OP) == UPDATE)
+    changed = F.array(*[
+        F.when(F.array_contains(UPDATED, c) & ~F.col(c).eqNullSafe(F.col(f"__rt_old_{c}")), F.struct(
+            F.lit(c).alias("column_name"), F.col(f"__rt_old_{c}").cast("string").alias("old_value"),
+            F.col(c).cast("string").alias("new_value"))) for c in vals])
+    return ev.select(*key, SEQ, PUB, F.explode(F.array_compact(changed)).alias("x")).select(*key, SEQ, PUB, "x.*")
+
+
 def noop_assignments(replica: DataFrame, changes: DataFrame, spec: TableSpec, segment_rows: int = SEGMENT_ROWS,
                      hot_limit: int = HOT_KEY_LIMIT) -> DataFrame:
     """Per non-key column: applied update assignments, and how many left the value as it was."""
     key, vals = list(spec.key), spec.values
     ev = applied_events(replica, changes, spec, segment_rows, hot_limit)
-    before = Window.partitionBy(*key, _SEG).orderBy(_O).rowsBetween(Window.unboundedPreceding, -1)
     cols = []
     for c in vals:
-        here = F.max(F.when(_assigns(c), F.struct(F.col(_O).alias("o"), F.col(c).alias("v")))).over(before)
-        prev = F.greatest(F.col(_last(c)), here)["v"]
+        prev = _value_before(c, key)
         is_assign = (F.col(OP) == UPDATE) & F.coalesce(F.array_contains(UPDATED, c), F.lit(False))
         cols += [is_assign.alias(f"a\u0001{c}"), (is_assign & F.col(c).eqNullSafe(prev)).alias(f"u\u0001{c}")]
     totals = ev.select(*cols).agg(*[F.count(F.when(F.col(f"`{k}\u0001{c}`"), 1)).alias(f"{k}\u0001{c}")

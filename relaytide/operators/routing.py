@@ -67,3 +67,17 @@ def subscribed_tables(subscriptions: DataFrame, tables: list[str]) -> DataFrame:
     named = (subscriptions.filter(F.col("object_name").isin(*tables))
              .select("subscriber_id", "object_name"))
     return everything.unionByName(named).dropDuplicates()
+
+
+def subscriber_feeds(subscriptions: DataFrame, publishers: DataFrame, table: str) -> DataFrame:
+    """(subscriber_id, feed, publishers) of every subscriber of a table.
+
+    ``publishers`` are those whose messages the subscriber gets; subscribers with the same ones share a ``feed``.
+    """
+    subs = subscriptions.filter(F.col("object_name").isNull() | (F.col("object_name") == table))
+    wanted = covering_subscriptions(subs).select("subscriber_id", "__rt_pk").dropDuplicates()
+    probes = publishers.select(PUB, F.explode(F.array(F.col(PUB), F.lit(ANY))).alias("__rt_pk"))
+    taken = join_control_table(probes, wanted, ["__rt_pk"]).select("subscriber_id", PUB)
+    return (subs.select("subscriber_id").dropDuplicates().join(taken, "subscriber_id", "left")
+            .groupBy("subscriber_id").agg(F.array_sort(F.collect_set(PUB)).alias("publishers"))
+            .select("subscriber_id", F.to_json("publishers").alias("feed"), "publishers"))

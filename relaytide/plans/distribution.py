@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relaytide.operators import routing
+from relaytide.operators.apply import apply_changes
 from relaytide.operators.changelog import publish, read_log
 from relaytide.operators.verify import distinct_rows, union_all
+from relaytide.plans.replication import dead_letter_changes, valid_log
 from relaytide.session import run_dir
 from relaytide.sources import storage
 from relaytide.sources.tables import output_dir, read_table
@@ -58,6 +62,32 @@ def seed_replicas(spark: SparkSession, root: str) -> DataFrame:
         "subscriber_id", "object_name", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"))
 
 
+def replicate_to_subscribers(spark: SparkSession, root: str) -> DataFrame:
+    """Every subscriber's invoices replica, brought up to date from the publishers that it subscribes to.
+
+    Subscribers of the same publishers hold the same replica, so the log is applied once for each such feed.
+    Invalid messages are dead-lettered once for all.
+    """
+    out = output_dir(spark, "replicate_to_subscribers", root, "invoices", "invoice_changes", "subscriptions")
+    path = storage.version_path(f"{out}/invoices", 1)
+    if not storage.is_committed(spark, path):
+        dead_letter_changes(spark, root)
+        log = valid_log(spark, root)
+        feeds = routing.subscriber_feeds(read_table(spark, root, "subscriptions"), log.select(PUB).dropDuplicates(),
+                                         INVOICES.name).checkpoint()
+        spec = replace(INVOICES, schema=T.StructType([T.StructField("feed", T.StringType()), *INVOICES.schema.fields]),
+                       key=("feed", *INVOICES.key))
+        each = feeds.select("feed", F.lit(INVOICES.name).alias("object_name")).dropDuplicates()
+        start = routing.join_control_table(read_table(spark, root, "invoices").withColumn("object_name", F.lit(INVOICES.name)),
+                                           each, ["object_name"])
+        changes = routing.join_control_table(log, feeds.select("feed", F.explode("publishers").alias(PUB)).dropDuplicates(), [PUB])
+        replicas = apply_changes(start.select(*spec.columns), changes, spec)
+        copies = routing.join_control_table(replicas, feeds.select("feed", "subscriber_id"), ["feed"]).drop("feed")
+        storage.write_once(copies, path, partition_by=["subscriber_id"])
+    schema = T.StructType([*INVOICES.schema.fields, T.StructField("subscriber_id", T.StringType())])
+    return spark.read.schema(schema).parquet(path).select("subscriber_id", *INVOICES.columns)
+
+
 def publish_changes(spark: SparkSession, root: str) -> DataFrame:
     """Publish both change logs as given (repeats included) and report rows and statements per table and publisher."""
     out = run_dir(spark, "publish_changes", root)

@@ -17,8 +17,8 @@ from relaytide.operators.capture import diff_images
 from relaytide.operators.validate import message_verdicts, split_messages
 from relaytide.sources import storage
 from relaytide.sources.deadletter import change_dead_letters, message_summary, read_dead_letters, write_dead_letters
-from relaytide.sources.tables import output_dir, read_table
-from relaytide.spec import DELETE, INSERT, INVOICES, SALES_ORDERS, SEQ, UPDATE, TableSpec
+from relaytide.sources.tables import SCHEMAS, output_dir, read_table
+from relaytide.spec import DELETE, INSERT, INVOICES, SALES_ORDERS, SEQ, UPDATE, TableSpec, table_spec
 
 
 def replicate(spark: SparkSession, base: DataFrame, log: DataFrame, spec: TableSpec, out: str,
@@ -65,6 +65,27 @@ def replicate_orders(spark: SparkSession, root: str) -> DataFrame:
     return _replicate_job(spark, root, "sales_orders", "order_changes", SALES_ORDERS, "replicate_orders")
 
 
+def replicate_shared_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Replica of ``orders``, which two publishers change; their statements apply in one order, ``_seq`` then ``_pub``."""
+    spec = table_spec("orders", SCHEMAS["orders"], ["o_orderkey"])
+    return _replicate_job(spark, root, "orders", "orders_log", spec, "replicate_shared_orders")
+
+
+def refresh_sales_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly invoices, lines and sales per customer, from the invoices replica brought up to date first."""
+    path = storage.version_path(output_dir(spark, "refresh_sales_report", root, "invoices", "invoice_changes", "invoice_lines"), 1)
+    if not storage.is_committed(spark, path):
+        # Lines are added up per invoice before they meet the replica.
+        lines = read_table(spark, root, "invoice_lines").groupBy("invoice_id").agg(
+            F.count(F.lit(1)).alias("lines"), F.sum("extended_price").alias("sales"))
+        invoices = replicate_invoices(spark, root).select("invoice_id", "customer_id", F.trunc("invoice_date", "month").alias("month"))
+        report = invoices.join(lines, "invoice_id", "left").groupBy("customer_id", "month").agg(
+            F.count(F.lit(1)).alias("invoices"), F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
+            F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales"))
+        storage.write_once(report, path)
+    return spark.read.schema("customer_id bigint, month date, invoices bigint, lines bigint, sales double").parquet(path)
+
+
 def valid_log(spark: SparkSession, root: str, name: str = "invoice_changes", spec: TableSpec = INVOICES) -> DataFrame:
     """The distinct rows of a log's valid messages, staged once as a committed table and read back.
 

@@ -49,6 +49,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "orders": _st([
         ("o_orderkey", L), ("o_custkey", L), ("o_orderstatus", S), ("o_totalprice", DB),
         ("o_orderdate", TS), ("o_orderpriority", S)]),
+    "orders_log": T.StructType([
+        T.StructField("_pub", S), T.StructField("_seq", L), T.StructField("_op", S), T.StructField("_ver", I),
+        T.StructField("_updated", T.ArrayType(S)), T.StructField("_committed", TS), T.StructField("_received", TS),
+        *_st([("o_orderkey", L), ("o_custkey", L), ("o_orderstatus", S), ("o_totalprice", DB),
+              ("o_orderdate", TS), ("o_orderpriority", S)]).fields]),
     "lineitem": _st([
         ("l_orderkey", L), ("l_partkey", L), ("l_suppkey", L), ("l_linenumber", I), ("l_quantity", DB),
         ("l_extendedprice", DB), ("l_discount", DB), ("l_tax", DB), ("l_returnflag", S),
