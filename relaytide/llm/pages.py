@@ -14,6 +14,7 @@ from relaytide.llm.text import fresh
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("head script style template noscript title iframe object audio video canvas svg select datalist".split())
+HEAD_CONTENT = frozenset("head title base basefont bgsound link meta style script noscript noframes template".split())
 HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figure table ul ol dl hr".split())
 BLOCKS = SPACED | frozenset("address article aside body dd details div dt fieldset footer form header html legend li main nav section summary tr caption tbody thead tfoot".split())
@@ -46,7 +47,14 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open = [Node("html")]
 
+    def end_head(self) -> None:
+        """Ends a head left open once something comes that can't stand in it."""
+        if self.open[-1].tag == "head":
+            del self.open[next(at for at, node in enumerate(self.open) if node.tag == "head"):]
+
     def handle_starttag(self, tag, attrs):
+        if tag not in HEAD_CONTENT:
+            self.end_head()
         ends, fences = IMPLIED_END.get(tag, ((), ()))
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag in ends:
@@ -73,6 +81,8 @@ class TreeBuilder(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if data.strip(" \t\n\f\r"):
+            self.end_head()
         self.open[-1].children.append(data)
 
 

@@ -121,6 +121,10 @@ def test_page_text(spark):
     assert pages.render("<ul><li>x<li>y</ul>") == "- x\n- y"
     assert pages.render("<table><tr><td>a<td>bb<tr><td>ccc<td>d</table>") == "a    bb\nccc  d"
     assert pages.render("<div>" * 5000 + "deep") == "deep" and pages.render("a < b &amp; </p></td> c") == "a < b & c"
+    # Authors may leave out </head> and <body>.
+    assert pages.render("<html><head>\n<title>x</title><meta name=a><style>p {}</style>\n<p>text<p>more") == "text\n\nmore"
+    assert pages.render("<head><title>x</title> plain <b>words</b>") == "plain words"
+    assert pages.render("<head><script>a</script><noscript><p>b</noscript><title>x</title></head><body>c") == "c"
     found, name = pages.extract_text(spark.createDataFrame([(1, None, "x"), (2, "", "y")], "id int, html string, text string"))
     assert [r[name] for r in found.collect()] == ["", ""] and found.columns[:3] == ["id", "html", "text"]
 
