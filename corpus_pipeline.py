@@ -32,8 +32,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document in training sequences."""
-    return packing.pack_documents(docs)
+    """Every document's pieces, each with its text and its place in a training sequence."""
+    return packing.pack_documents(docs, keep_text=True)
 
 
 STAGES = [
