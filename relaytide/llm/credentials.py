@@ -27,8 +27,13 @@ ALLOWED = [
     "(?i)example|sample|dummy|placeholder|changeme",
     "^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     "^sha(256|384|512)-",
-    "(?:/[^/]*){3}",
 ]
+# A string with three slashes may be a path. Names in a path are short or made of words and numbers, while a
+# random string changes between lower case, upper case and digits at almost every character.
+SLASHES = "(?:/[^/]*){3}"
+SHORT_NAME = 11
+RUN = "[A-Z]?[a-z]+|[A-Z]+|[0-9]+"
+RUN_LENGTH = 2.5
 KINDS = ("assign", "access", "hex", "entropy")
 MASK = "[secret]"
 
@@ -89,19 +94,31 @@ def _peak_entropy(piece: Column) -> Column:
     return F.lit(math.log2(WINDOW)) - least / WINDOW
 
 
-def is_random(value: Column) -> Column:
-    """Whether a candidate string has a window as random as a generated secret and isn't on the allow-list."""
+def _is_dense(value: Column) -> Column:
+    """Whether some window of a string reaches the entropy that marks random text of its character class."""
     limit = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASSES):
         limit = F.when(value.rlike(pattern), bits).otherwise(limit)
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | value.rlike(pattern)
     # Long strings are cut into pieces that overlap by a window, so that each piece is cheap to index.
     cut = F.lit(r"(.{1,236})(?=(.{0,19}))")
     pieces = F.filter(F.zip_with(F.regexp_extract_all(value, cut, F.lit(1)), F.regexp_extract_all(value, cut, F.lit(2)),
                                  lambda a, b: F.concat(a, b)), lambda p: F.length(p) >= WINDOW)
-    return limit.isNotNull() & ~allowed & let(limit, lambda bits: F.exists(pieces, lambda p: _peak_entropy(p) >= bits))
+    return let(limit, lambda bits: bits.isNotNull() & F.exists(pieces, lambda p: _peak_entropy(p) >= bits))
+
+
+def is_random(value: Column) -> Column:
+    """Whether a candidate string has a window as random as a generated secret and isn't on the allow-list.
+
+    A path is judged by its parts alone.
+    """
+    allowed = F.lit(False)
+    for pattern in ALLOWED:
+        allowed = allowed | value.rlike(pattern)
+    names = F.split(value, "/")
+    path = value.rlike(SLASHES) & F.forall(names, lambda p: (F.length(p) <= SHORT_NAME) | (F.length(p) >= WINDOW) | (
+        F.length(p) >= RUN_LENGTH * F.regexp_count(p, F.lit(RUN))))
+    parts = F.filter(F.when(path, names).otherwise(F.array(value)), lambda p: F.length(p) >= WINDOW)
+    return ~allowed & F.exists(parts, _is_dense)
 
 
 def secret_spans(text: Column) -> Column:
