@@ -109,7 +109,8 @@ def _is_dense(value: Column) -> Column:
 def is_random(value: Column) -> Column:
     """Whether a candidate string has a window as random as a generated secret and isn't on the allow-list.
 
-    A path is judged by its parts alone.
+    A string is judged as a whole and by its parts between separators, since a name before a secret
+    (``auth_key=``, ``sk-``) changes the character class. A path is judged by its parts alone.
     """
     allowed = F.lit(False)
     for pattern in ALLOWED:
@@ -117,7 +118,8 @@ def is_random(value: Column) -> Column:
     names = F.split(value, "/")
     path = value.rlike(SLASHES) & F.forall(names, lambda p: (F.length(p) <= SHORT_NAME) | (F.length(p) >= WINDOW) | (
         F.length(p) >= RUN_LENGTH * F.regexp_count(p, F.lit(RUN))))
-    parts = F.filter(F.when(path, names).otherwise(F.array(value)), lambda p: F.length(p) >= WINDOW)
+    parts = F.concat(F.when(path, names).otherwise(F.array(value)), F.split(value, "[+/_=-]+"))
+    parts = F.filter(F.array_distinct(parts), lambda p: F.length(p) >= WINDOW)
     return ~allowed & F.exists(parts, _is_dense)
 
 
