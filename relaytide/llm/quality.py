@@ -19,7 +19,6 @@ WINDOW = 8
 # of nearly equal documents doesn't reject small differences.
 SHAPES = {"word_length": 0.5, "symbol_share": 0.02, "repeated_lines": 0.02, "repeated_words": 0.02}
 FENCE = 8.0
-MIN_GROUP = 200
 BROADCAST_GROUPS = 100_000
 
 
@@ -83,8 +82,9 @@ def measures(text: Column) -> Column:
 def adaptive_limits(measured: DataFrame, quality: str, lang: str, source: str) -> DataFrame:
     """Per language and source: the range (``low``, ``high``) of each shape that counts as usual there.
 
-    Groups of fewer than 200 documents borrow the range of their language, and small languages that of all
-    rows, by merging the groups' sketches; the documents are read once.
+    The range of a group of n documents is n parts its own and one part its language's, which is blended with
+    that of all rows in the same way. So a group's own shape counts from its first document on, and no number
+    of rows changes the rule. Ranges come from merged sketches; the documents are read once.
     """
     sketches = measured.where(F.col(quality)["shape"].isNotNull()).groupBy(
         F.col(lang).alias("lang"), F.col(source).alias("source")).agg(
@@ -100,13 +100,17 @@ def adaptive_limits(measured: DataFrame, quality: str, lang: str, source: str) -
                 (q[0] - FENCE * F.greatest(q[1] - q[0], F.lit(SHAPES[s]))).alias("low"),
                 (q[1] + FENCE * F.greatest(q[1] - q[0], F.lit(SHAPES[s]))).alias("high")))
         keys = [c for c in ("lang", "source") if c in df.columns]
-        return df.select(*keys, F.when(F.col("n") >= (MIN_GROUP if keys else 0), F.struct(
-            *[fence(s).alias(s) for s in SHAPES])).alias(name))
+        return df.select(*keys, F.col("n").alias(f"{name}_n"), F.struct(*[fence(s).alias(s) for s in SHAPES]).alias(name))
 
-    by_lang = ranges(merged("lang"), "of_lang").withColumnRenamed("lang", "of")
-    return (ranges(sketches, "own").join(by_lang, F.col("lang").eqNullSafe(F.col("of")), "left")
-            .crossJoin(F.broadcast(ranges(merged(), "of_all")))  # a single row
-            .select("lang", "source", F.coalesce("own", "of_lang", "of_all").alias("limits")))
+    def blended(own: str, parent: str) -> Column:
+        n, own, parent = F.col(f"{own}_n"), F.col(own), F.col(parent)
+        return F.struct(*[F.struct(*[((n * own[s][end] + parent[s][end]) / (n + 1)).alias(end) for end in ("low", "high")]).alias(s)
+                          for s in SHAPES])
+
+    by_lang = ranges(merged("lang"), "of_lang").withColumnRenamed("lang", "of").crossJoin(
+        F.broadcast(ranges(merged(), "of_all"))).withColumn("of_lang", blended("of_lang", "of_all"))  # of_all is a single row
+    return ranges(sketches, "own").join(by_lang, F.col("lang").eqNullSafe(F.col("of")), "left").select(
+        "lang", "source", blended("own", "of_lang").alias("limits"))
 
 
 def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source",

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -57,6 +58,23 @@ def test_limits_follow_the_group(spark):
     assert {r["id"] for r in kept.select("id").collect()} == {r[0] for r in rows} - {1000}
 
 
+def test_small_groups_keep_their_own_shape(spark):
+    """Clean documents stay whatever the number of rows of their group, and odd ones don't."""
+    rng = random.Random(7)
+
+    def text(symbols, length):
+        return " ".join("#" * symbols + "".join(rng.choices("abcdefghij", k=length)) for _ in range(60))
+    rows = [("prose", "en", "web", text(0, 5)) for _ in range(600)]
+    for n in (3, 10, 60, 199, 200, 201):
+        rows += [("code", "en", f"code-{n}", text(2, 5)) for _ in range(n)]
+        rows += [("unspaced", f"lang-{n}", "web", text(0, 25 + i % 5)) for i in range(n)]
+        if n > 3:
+            rows += [("odd", "en", f"code-{n}", text(40, 5)), ("odd", f"lang-{n}", "web", text(0, 400))]
+    docs = spark.createDataFrame(rows, "kind string, lang string, source string, text string")
+    kept = {(r["kind"], r["lang"], r["source"]): r["count"] for r in filter_quality(docs).groupBy("kind", "lang", "source").count().collect()}
+    assert kept == Counter(r[:3] for r in rows if r[0] != "odd")
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "id int, text string, lang string, source string")
     assert filter_quality(docs).count() == 0
