@@ -20,6 +20,10 @@ MAX_HASHES = 96
 CACHED_WORDS = 100_000
 SHARD_GRAMS = 1_000_000
 FILTER_BITS = 25
+BLOCK_TEXTS = 256
+BLOCK_GRAMS = 1_000_000
+SLAB = 4096
+SMALL_TASKS = 1024
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -211,12 +215,13 @@ def _pairs_across(compared: DataFrame, roots: DataFrame, threshold: float) -> Da
 
 
 def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = NGRAM,
-                  threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
-    """One row per distinct text: ``print`` (MD5), ``first`` (its least key), ``copies``, ``links``, ``class``, ``leads``.
+                  threshold: float = THRESHOLD, recall: float = RECALL) -> tuple[DataFrame, DataFrame]:
+    """The classes of similar texts, and the n-gram sets (``id``, ``grams``) of all texts that have a partner.
 
-    Texts are linked when the Jaccard similarity of their n-gram sets reaches ``threshold``; linked texts share
-    a class, whose number means nothing beyond that, and the one with the least key leads it. ``links`` counts
-    the verified pairs that tie a text to its class.
+    The first table has one row per distinct text: ``id``, ``print`` (MD5), ``first`` (its least key), ``copies``,
+    ``class`` with its least key ``class_key`` and its number of ``texts``, and ``leads``. Texts are linked when
+    the Jaccard similarity of their n-gram sets reaches ``threshold``; linked texts share a class, whose number
+    means nothing beyond that, and the one with the least key leads it.
 
     Equal texts are joined first. Texts that share a band meet by shuffle on the band's hash, and each is
     compared with one leader of the band, so a group of thousands of near copies needs thousands of comparisons
@@ -253,31 +258,89 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
         links = links.union(more)
         roots = components(links)
 
-    degree = links.select(F.explode(F.array("id", "leader")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
-    classed = texts.drop("bands").join(roots.toDF("id", "root"), "id", "left").join(degree, "id", "left").select(
-        "id", "print", "first", "copies", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("root", "id").alias("class")).checkpoint()
-    leading = classed.groupBy("class").agg(F.min(F.struct(F.col("first").isNull(), "first", "id")).alias("least"))
+    classed = texts.drop("bands").join(roots.toDF("id", "root"), "id", "left").select(
+        "id", "print", "first", "copies", F.coalesce("root", "id").alias("class")).checkpoint()
+    leading = classed.groupBy("class").agg(F.min(F.struct(F.col("first").isNull(), "first", "id")).alias("least"), F.count(F.lit(1)).alias("texts"))
     return classed.join(leading, "class").select(
-        "print", "first", "copies", "links", "class", F.col("least")["first"].alias("class_key"), (F.col("least")["id"] == F.col("id")).alias("leads"))
+        "id", "print", "first", "copies", "class", F.col("least")["first"].alias("class_key"), "texts",
+        (F.col("least")["id"] == F.col("id")).alias("leads")), sets
+
+
+def linked_counts(sizes: np.ndarray, grams: np.ndarray, split: int, threshold: float) -> np.ndarray:
+    """For each text the number of others similar to it; with ``split``, only pairs across that place count.
+
+    ``grams`` holds the sets one after the other. What each pair shares is a matrix product over the n-grams
+    that occur more than once, some thousands of them at a time.
+    """
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _, place, often = np.unique(grams, return_inverse=True, return_counts=True)
+    number = np.cumsum(often > 1) - 1
+    common = often[place] > 1
+    owner, place = owner[common], number[place[common]]
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
+    shared = np.zeros((split or len(sizes), len(sizes) - split), np.float64)
+    for start in range(0, int(place[-1]) + 1 if len(place) else 0, SLAB):
+        a, b = np.searchsorted(place, (start, start + SLAB))
+        held = np.zeros((len(sizes), int(place[b - 1]) - start + 1), np.float32)
+        held[owner[a:b], place[a:b] - start] = 1
+        shared += held[:split or None] @ held[split:].T
+    linked = shared >= threshold * (sizes[:split or None, None] + sizes[None, split:] - shared)
+    if split:
+        return np.concatenate([linked.sum(1), linked.sum(0)])
+    np.fill_diagonal(linked, False)
+    return linked.sum(1)
+
+
+def count_links(classes: DataFrame, sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``id`` and ``links``, the exact number of similar texts, for every text of a class of several.
+
+    Similar texts are always of one class, so all pairs of a class are compared. A large class is dealt over
+    blocks of about 256 texts, and each pair of blocks is compared on its own; small classes share tasks.
+    """
+    members = classes.where("texts > 1").select("id", "class", "texts").join(sets, "id").withColumn("size", F.size("grams"))
+    most = sets.agg(F.max(F.size("grams"))).first()[0] or 1
+    per_block = max(1, min(BLOCK_TEXTS, BLOCK_GRAMS // most))
+    members = members.withColumn("blocks", F.ceil(F.col("texts") / per_block))
+    blocks = members.groupBy("class", "blocks", F.pmod(F.xxhash64("id"), "blocks").alias("block")).agg(
+        F.collect_list(F.struct("id", "size", "grams")).alias("m")).select(
+        "class", "blocks", "block", F.col("m.id").alias("ids"), F.col("m.size").alias("sizes"), F.flatten("m.grams").alias("grams"))
+    pairs = blocks.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")).select(
+        "class", "block", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "ids", "sizes", "grams",
+        F.when(F.col("blocks") > 1, F.xxhash64("class", F.least("block", "other"), F.greatest("block", "other"))).otherwise(
+            F.pmod(F.xxhash64("class"), F.lit(SMALL_TASKS))).alias("task"))
+
+    def compared(frame: pd.DataFrame) -> pd.DataFrame:
+        ids, links = [], []
+        for (_, a, b), rows in frame.groupby(["class", "a", "b"]):
+            if a != b and len(rows) < 2:  # the other block is empty
+                continue
+            ids.extend(rows["ids"])
+            links.append(linked_counts(np.concatenate(rows["sizes"].tolist()), np.concatenate(rows["grams"].tolist()),
+                                       len(rows["ids"].iloc[0]) if a != b else 0, threshold))
+        return pd.DataFrame({"id": np.concatenate(ids) if ids else [], "links": np.concatenate(links) if links else []}).astype("int64")
+    return pairs.groupBy("task").applyInPandas(compared, "id bigint, links bigint").groupBy("id").agg(F.sum("links").alias("links"))
 
 
 def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """For every document: ``key``, ``class_id`` (least key of its class), ``n_links``, ``n_copies``.
 
-    ``n_links`` counts the verified pairs that tie the document's text to others of its class, ``n_copies`` the
-    other documents with exactly its text. Null and empty texts are copies of each other; texts without words
+    ``n_links`` counts the other distinct texts that are similar to the document's text, ``n_copies`` the other
+    documents with exactly its text. Null and empty texts are copies of each other; texts without words
     are linked to nothing else. Repeated rows give repeated results.
     """
-    classes = similar_texts(docs, key, text, **options)
+    classes, sets = similar_texts(docs, key, text, **options)
+    classes = classes.checkpoint()
+    classes = classes.join(count_links(classes, sets, options.get("threshold", THRESHOLD)), "id", "left")
     return docs.select(F.col(key), _fingerprint(text).alias("print")).join(classes, "print").select(
-        F.col(key), F.col("class_key").alias("class_id"), F.col("links").alias("n_links"), (F.col("copies") - 1).alias("n_copies"))
+        F.col(key), F.col("class_key").alias("class_id"), F.coalesce("links", F.lit(0)).alias("n_links"), (F.col("copies") - 1).alias("n_copies"))
 
 
 def keep_one_each(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """One document of each class of :func:`join_similar`, that with the least key, with its columns unchanged."""
-    classes = similar_texts(docs, key, text, **options).checkpoint()
+    classes = similar_texts(docs, key, text, **options)[0].checkpoint()
     rows = docs.select(F.struct("*").alias("row"), _fingerprint(text).alias("print"), F.col(key).alias("key"))
-    rows = _likely_in(rows, classes.where("copies > 1 or links > 0").select("print"))
+    rows = _likely_in(rows, classes.where("copies > 1 or texts > 1").select("print"))
     kept = classes.where("leads").select(_row_mark(F.col("print"), F.col("first")).alias("mark"))
     # Texts without a partner stay where they are. Both steps for the others need them dealt by the same column,
     # so these are shuffled once.

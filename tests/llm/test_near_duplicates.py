@@ -52,6 +52,16 @@ def test_classes_match_all_pairs(spark, texts):
     assert [got[i] for i in range(len(texts))] == want
 
 
+@pytest.mark.parametrize("block", [256, 7])
+def test_links_match_all_pairs(spark, texts, block, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
+    distinct = {t or "": set(grams(t, 5).tolist()) for t in texts}
+    want = {t: sum(t != u and len(a & b) >= 0.8 * len(a | b) > 0 for u, b in distinct.items()) for t, a in distinct.items()}
+    for parts in (1, 5):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(parts)
+        assert {r["doc_id"]: r["n_links"] for r in join_similar(docs).collect()} == {i: want[t or ""] for i, t in enumerate(texts)}
+
+
 def test_one_of_each_class_stays(spark, texts):
     rows = [(i, t, "x") for i, t in enumerate(texts)] + [(0, texts[0], "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, print string")
