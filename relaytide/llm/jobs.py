@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaytide.llm import (
-    code_length, credentials, decontamination, language, licenses, near_duplicates, packing, pages, quality, tokens,
+    code_length, credentials, decontamination, language, licenses, near_duplicates, packing, pages, quality, tokens, urls,
 )
 from relaytide.llm.text import bucket
 
@@ -95,3 +95,9 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every web page."""
     found, name = pages.extract_text(_table(spark, folder, "pages"))
     return found.select("page_id", "url", F.col(name).alias("text"), F.length(name).cast("bigint").alias("n_chars"))
+
+
+def judge_page_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each web page may be used, by its address."""
+    found, name = urls.filter_urls(_table(spark, folder, "pages").select("page_id", "url"))
+    return found.select("page_id", *[F.col(name)[c].alias(c) for c in ("host", "path", "rule", "verdict", "pattern")])
