@@ -7,15 +7,17 @@ Applying messages one at a time in ``(_seq, _pub)`` order means, per key:
   "set to NULL") on a present key;
 * a delete removes the key; updates and deletes of absent keys do nothing.
 
-The same final table comes out of set-based steps. Treat each replica row as
-an insert that precedes every change. Per key, let ``last_delete`` be the
-latest delete; the row that survives is born by the earliest insert after it
-(``born``), and each column then holds the value of the latest update naming
-it if that update comes after ``born``, else the born row's value. ``last
-delete`` and the latest update per column are plain aggregates (combined
-map-side, safe for hot keys); only ``born`` needs the ``last_delete`` of its
-key, which is joined in with the hot keys split off (see ``plans.skew``).
-Replica rows whose key the log never touches skip all of it.
+The same final table comes out of set-based steps. :func:`fold_changes` sums
+up the log in one row per key: the latest delete, the earliest insert after it
+(``born``) and the latest update of each column. None of these depends on the
+order in which changes arrive, so the sum of a log's parts is that of the whole
+log. :func:`materialise` then takes each row of the replica as an insert before
+everything: it survives without a delete, else the ``born`` row does, and each
+column holds its latest update if that comes after the survivor's insert.
+
+The latest delete and updates are plain aggregates (combined map-side, safe for
+hot keys); only ``born`` needs the latest delete of its key, which is joined in
+with the hot keys split off (see ``plans.skew``).
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from relaytide.plans.skew import HOT_KEY_LIMIT, HOT_KEY_MIN_ROWS, hot_keys, join
 from relaytide.spec import DELETE, INSERT, OP, PUB, SEQ, UPDATE, UPDATED, TableSpec, conform_changes
 
 # Reserved helper names; withColumn would silently replace a data column of the same name.
-_O, _N, _LAST_D, _BORN = "__rt_o", "__rt_n", "__rt_last_d", "__rt_born"
+_O, _N, _LAST_D, _LAST_I, _BORN = "__rt_o", "__rt_n", "__rt_last_d", "__rt_last_i", "__rt_born"
 _MIN_SEQ = -(2 ** 63)
 
 
@@ -45,46 +47,73 @@ def _before_everything() -> F.Column:
     return F.struct(F.lit(_MIN_SEQ).cast("long").alias("s"), F.lit("").alias("p"))
 
 
-def apply_changes(replica: DataFrame, changes: DataFrame, spec: TableSpec,
-                  hot_key_limit: int = HOT_KEY_LIMIT, hot_key_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
-    """The replica after applying ``changes`` (valid, distinct change rows) in ``(_seq, _pub)`` order.
+def fold_changes(changes: DataFrame, spec: TableSpec, previous: DataFrame | None = None,
+                 hot_key_limit: int = HOT_KEY_LIMIT, hot_key_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """One row per key with all that its valid changes amount to; ``previous`` is such a sum of earlier parts.
 
-    ``replica`` has the spec's columns, one row per key. The result has the
-    same columns, one row per present key, in no particular order.
+    Repeated changes count once. Where a key's new latest delete falls between inserts of earlier parts
+    (see :func:`reopened_keys`), the earliest insert after it is unknown here.
     """
     key, vals = list(spec.key), spec.values
     log = conform_changes(changes, spec).select(*key, OP, UPDATED, order_token().alias(_O), *vals)
+    latest = {_LAST_D: F.when(F.col(OP) == DELETE, F.col(_O)), _LAST_I: F.when(F.col(OP) == INSERT, F.col(_O)), **{
+        _upd(c): F.when((F.col(OP) == UPDATE) & F.array_contains(UPDATED, c), F.struct(F.col(_O).alias("o"), F.col(c).alias("v")))
+        for c in vals}}
+    summary = log.groupBy(*key).agg(F.count(F.lit(1)).alias(_N), *[F.max(change).alias(name) for name, change in latest.items()])
+    inserts = log.filter(F.col(OP) == INSERT).select(*key, F.struct(_O, *vals).alias(_BORN))
+    if previous is not None:
+        summary = summary.unionByName(previous.select(*summary.columns)).groupBy(*key).agg(
+            F.sum(_N).alias(_N), *[F.max(name).alias(name) for name in latest])
+        inserts = inserts.unionByName(previous.filter(F.col(_BORN).isNotNull()).select(*key, _BORN))
+    hot = hot_keys(summary, key, _N, hot_key_limit, hot_key_min_rows)
+    with_d = join_splitting_hot_keys(inserts, summary.select(*key, _LAST_D), key, hot, "left")
+    born = (with_d.filter(F.col(_LAST_D).isNull() | (F.col(_BORN)[_O] > F.col(_LAST_D)))
+            .groupBy(*key).agg(F.min(_BORN).alias(_BORN)))
+    return summary.join(born, key, "left")
 
-    summary = log.groupBy(*key).agg(
-        F.count(F.lit(1)).alias(_N),
-        F.max(F.when(F.col(OP) == DELETE, F.col(_O))).alias(_LAST_D),
-        *[F.max(F.when((F.col(OP) == UPDATE) & F.array_contains(UPDATED, c),
-                       F.struct(F.col(_O).alias("o"), F.col(c).alias("v")))).alias(_upd(c))
-          for c in vals])
 
-    touched = summary.select(*key)
-    untouched = replica.join(touched, key, "left_anti")
-    candidates = (log.filter(F.col(OP) == INSERT).select(*key, _O, *vals)
-                  .unionByName(replica.join(touched, key, "left_semi")
-                               .select(*key, _before_everything().alias(_O), *vals)))
+def reopened_keys(changes: DataFrame, previous: DataFrame, spec: TableSpec) -> DataFrame:
+    """Keys with a late delete among ``changes`` that falls between inserts which ``previous`` summed up."""
+    key = list(spec.key)
+    deletes = changes.filter(F.col(OP) == DELETE).groupBy(*key).agg(F.max(order_token()).alias(_O))
+    between = (F.col(_O) >= F.col(_BORN)[_O]) & (F.col(_O) < F.col(_LAST_I))
+    return previous.select(*key, _BORN, _LAST_I).join(deletes, key).filter(between).select(*key)
 
-    hot = hot_keys(summary, key, _N, hot_key_limit, hot_key_min_rows)
-    deletes = summary.select(*key, _LAST_D)
-    with_d = join_splitting_hot_keys(candidates, deletes, key, hot, "left")
-    born = (with_d.filter(F.col(_LAST_D).isNull() | (F.col(_O) > F.col(_LAST_D)))
-            .groupBy(*key).agg(F.min(F.struct(_O, *vals)).alias(_BORN)))
 
-    def final(c: str) -> F.Column:
-        u = F.col(_upd(c))
-        return F.when(u.isNotNull() & (u["o"] > F.col(_BORN)[_O]), u["v"]).otherwise(F.col(_BORN)[c]).alias(c)
+def materialise(replica: DataFrame, folded: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows of ``replica``, one per key, after the changes that :func:`fold_changes` summed up."""
+    key, vals = list(spec.key), spec.values
+
+    def columns(start: F.Column, value) -> list[F.Column]:
+        return [*map(F.col, key), *[F.when(F.col(_upd(c))["o"] > start, F.col(_upd(c))["v"]).otherwise(value(c)).alias(c) for c in vals]]
+    stays = F.col(_LAST_D).isNull()
+    old = replica.select(*spec.columns).join(folded, key, "left").filter(stays | F.col(_BORN).isNotNull()).select(*columns(
+        F.when(stays, _before_everything()).otherwise(F.col(_BORN)[_O]), lambda c: F.when(stays, F.col(c)).otherwise(F.col(_BORN)[c])))
+    new = folded.filter(F.col(_BORN).isNotNull()).join(replica.select(*key), key, "left_anti").select(*columns(
+        F.col(_BORN)[_O], lambda c: F.col(_BORN)[c]))
+    return old.select(*spec.columns).unionByName(new.select(*spec.columns))
 
-    merged = born.join(summary, key, "inner").select(*key, *[final(c) for c in vals])
-    return untouched.select(*spec.columns).unionByName(merged.select(*spec.columns))
+
+def apply_changes(replica: DataFrame, changes: DataFrame, spec: TableSpec,
+                  hot_key_limit: int = HOT_KEY_LIMIT, hot_key_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """The replica after applying ``changes`` (valid, distinct change rows) in ``(_seq, _pub)`` order.
+
+    ``replica`` has the spec's columns, one row per key. The result has the
+    same columns, one row per present key, in no particular order.
+    """
+    return materialise(replica, fold_changes(changes, spec, None, hot_key_limit, hot_key_min_rows), spec)
 
 
-def apply_only(replica: DataFrame, changes: DataFrame, spec: TableSpec, op: str, **kw) -> DataFrame:
+def apply_only(replica: DataFrame, changes: DataFrame, spec: TableSpec, op: str) -> DataFrame:
     """Apply just the changes of one operation (``I``, ``U`` or ``D``) of an already validated log."""
-    return apply_changes(replica, changes.filter(F.col(OP) == op), spec, **kw)
+    key, chosen = list(spec.key), changes.filter(F.col(OP) == op)
+    if op == DELETE:
+        return replica.select(*spec.columns).join(chosen.select(*key), key, "left_anti")
+    if op == INSERT:
+        rows = conform_changes(chosen, spec).groupBy(*key).agg(F.min(F.struct(order_token().alias(_O), *spec.values)).alias(_BORN))
+        added = rows.join(replica.select(*key), key, "left_anti").select(*key, *[F.col(_BORN)[c].alias(c) for c in spec.values])
+        return replica.select(*spec.columns).unionByName(added.select(*spec.columns))
+    return apply_changes(replica, chosen, spec)
 
 
 def empty_like(df: DataFrame) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from relaytide.session import run_dir
-from relaytide.sources.tables import SCHEMAS, read_table
+from relaytide.sources import storage
+from relaytide.sources.tables import SCHEMAS, output_dir, read_table
 from relaytide.spec import INVOICES, SALES_ORDERS
 from relaytide.streaming import replicate, volume
 
@@ -19,7 +23,7 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files: int = 1)
 def _replicate(spark: SparkSession, root: str, snapshot_name: str, log_name: str, spec, job: str) -> DataFrame:
     out = run_dir(spark, job, root)
     snapshot = read_table(spark, root, snapshot_name)
-    q = replicate.replicate_stream(spark, table_stream(spark, root, log_name), snapshot, spec, out)
+    q = replicate.replicate_stream(spark, table_stream(spark, root, log_name), spec, out)
     q.awaitTermination()
     return replicate.current_replica(spark, out, snapshot, spec)
 
@@ -32,6 +36,32 @@ def replicate_orders_stream(spark: SparkSession, root: str) -> DataFrame:
     return _replicate(spark, root, "sales_orders", "order_changes", SALES_ORDERS, "replicate_orders_stream")
 
 
+def arrivals(spark: SparkSession, table: DataFrame, time: str, inbox: str, slices: int) -> Iterator[DataFrame]:
+    """A table as a stream that grows by one stretch of arrival time after the other, all equally long.
+
+    Each stretch is written once, whole, before the stream over all of them is handed out again.
+    """
+    at = F.unix_micros(F.col(time).cast("timestamp"))
+    first, last = table.agg(F.min(at), F.max(at)).first()
+    if first is None:
+        return
+    place = F.floor((at - first) * slices / (last - first + 1))
+    for number in range(slices):
+        storage.write_once(table.filter(place == number), f"{inbox}/slice-{number}")
+        yield spark.readStream.schema(table.schema).option("recursiveFileLookup", "true").parquet(inbox)
+
+
+def replicate_invoices_stream_by_arrival(spark: SparkSession, root: str, slices: int = 3) -> DataFrame:
+    """Invoices replica kept from the log as it arrived: late rows come in later micro-batches and change nothing else.
+
+    The stream stops after each batch and goes on from its checkpoint with the next.
+    """
+    out = output_dir(spark, "replicate_invoices_stream_by_arrival", root, "invoices", "invoice_changes")
+    for stream in arrivals(spark, read_table(spark, root, "invoice_changes"), "_received", f"{out}/inbox", slices):
+        replicate.replicate_stream(spark, stream, INVOICES, out).awaitTermination()
+    return replicate.current_replica(spark, out, read_table(spark, root, "invoices"), INVOICES)
+
+
 def change_volume_by_hour(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "change_volume_by_hour", root)
     for q in volume.start_hourly_volume(spark, table_stream(spark, root, "invoice_changes"), out):

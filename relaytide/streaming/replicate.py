@@ -1,114 +1,138 @@
 """Keeping a replica current from a change log read as a stream.
 
+The state is one row per changed key with all that its changes amount to (see
+:func:`relaytide.operators.apply.fold_changes`). It doesn't depend on the order
+of arrival, so a late row is folded in like any other and no batch reads the
+earlier ones through. The replica is the snapshot under the state.
+
 Each micro-batch (``foreachBatch``):
 
-1. appends its raw rows to the subscriber's accumulated log, in the batch's
-   own folder (overwritten on retry, so a retried batch adds nothing);
-2. validates the batch's messages whole (a message that started in an
-   earlier batch is read back in full);
-3. finds, from narrow columns of earlier batches only, the keys that need
-   their history: keys with a row no later than one already seen for them
-   (late rows), and keys of messages continued from earlier batches;
-4. applies every other change on the previous replica version, and
-   re-derives the keys that need it from the snapshot and their whole
-   history, so late rows, messages split across batches and any batch cut
-   give the same rows as one batch run;
-5. writes the next replica version. Its ``_SUCCESS`` marker commits the
-   batch; a batch whose version is already committed is skipped on restart.
-
-Dead letters of the batch's messages are written per batch with
-deterministic ids; :func:`read_dead_letters` reports each message once, with
-the verdict of the latest batch that saw it. The stream's own checkpoint
-(offsets) lives beside the replica.
+1. appends its raw rows to the log, in folders by position (``_seq``);
+2. validates its messages whole: rows of a message that came in earlier batches
+   are read back from the few folders that hold the batch's positions;
+3. dead-letters the invalid ones and adds the rows of the valid ones to the
+   history, in folders by key;
+4. folds these rows into the state. Some keys are folded anew from their whole
+   history: those of a message that a late row made invalid, and those whose
+   late delete falls between inserts. Only their folders are read;
+5. writes the next version of the state. Its ``_SUCCESS`` marker commits the
+   batch; a batch whose version is already committed is skipped on restart, and
+   one that stopped half way overwrites what it left.
+
+Dead letters have deterministic ids; :func:`read_dead_letters` reports each
+message once, with the verdict of the latest batch that saw it. The stream's
+own checkpoint (offsets) lives beside the state.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from relaytide.operators.apply import apply_changes, order_token
+from relaytide.operators.apply import fold_changes, materialise, reopened_keys
 from relaytide.operators.validate import split_messages
 from relaytide.sources import storage
 from relaytide.sources.deadletter import DEAD_LETTER_SCHEMA, change_dead_letters, message_summary
 from relaytide.spec import PUB, SEQ, TableSpec
 
+_BATCH, _PART = "__rt_batch", "__rt_part"
+POSITIONS_PER_FOLDER = 1_000_000
+KEY_FOLDERS = 16
 
-def _apply_batch(spark: SparkSession, snapshot: DataFrame, spec: TableSpec, out: str,
-                 batch: DataFrame, batch_id: int) -> None:
-    version = storage.version_path(f"{out}/replica", batch_id + 1)
-    if storage.is_committed(spark, version):
-        return
-    log_path = f"{out}/log"
-    (batch.withColumn("__rt_batch", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("__rt_batch").parquet(log_path))
-    tagged = spark.read.parquet(log_path).filter(F.col("__rt_batch") <= batch_id)
-    log = tagged.drop("__rt_batch")
+
+def _append(rows: DataFrame, part: F.Column, path: str, batch_id: int) -> None:
+    """Write a batch's rows, replacing those of an earlier attempt at the same batch."""
+    (rows.withColumns({_BATCH: F.lit(batch_id), _PART: part}).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(_BATCH, _PART).parquet(path))
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType, parts: list[int] | None = None) -> DataFrame:
+    """Rows of all batches, from the named folders alone; the schema is declared, as no batch may have left a file."""
+    if not storage.exists(spark, path):
+        return spark.createDataFrame([], schema).withColumns({_BATCH: F.lit(0), _PART: F.lit(0)})
+    tagged = T.StructType([*schema.fields, T.StructField(_BATCH, T.IntegerType()), T.StructField(_PART, T.IntegerType())])
+    rows = spark.read.schema(tagged).parquet(path)
+    return rows if parts is None else rows.filter(F.col(_PART).isin(parts))
+
+
+def _folders(rows: DataFrame, part: F.Column) -> list[int]:
+    """The folders that hold ``rows``: few, as each stands for many positions or keys."""
+    return [r[0] for r in rows.select(part.cast("int")).distinct().collect()]
+
+
+def advance(spark: SparkSession, spec: TableSpec, out: str, valid: DataFrame, revoked: DataFrame | None,
+            excluded: DataFrame | None, batch_id: int) -> None:
+    """Fold a batch's valid change rows into the state and write its next version.
+
+    Keys in ``revoked`` are folded anew from their history without the messages in ``excluded``.
+    """
     key = list(spec.key)
-    order = order_token()
-    batch_msgs = batch.select(PUB, SEQ).dropDuplicates()
-    previous = batch_id and storage.latest_version(spark, f"{out}/replica")
-    # Whole messages of this batch (a message may have started in an earlier batch);
-    # with no earlier version the accumulated log is exactly this batch's messages.
-    msg_rows = log.join(batch_msgs, [PUB, SEQ], "left_semi") if previous else log
-    accepted, verdicts = split_messages(msg_rows, spec)
-
-    if not previous:
-        # First batch: apply everything accumulated so far to the snapshot.
-        nxt = apply_changes(snapshot, accepted, spec)
-    else:
-        prev = spark.read.schema(spec.schema).parquet(storage.version_path(f"{out}/replica", previous))
-        prior = tagged.filter(F.col("__rt_batch") < batch_id)
-        keyed = " AND ".join(f"`{k}` IS NOT NULL" for k in key)
-        batch_keys = batch.select(*key).filter(keyed).dropDuplicates()
-        # Only narrow columns of earlier batches are read to find late rows and continued messages.
-        last_seen = (prior.select(*key, order.alias("o")).join(batch_keys, key, "left_semi")
-                     .groupBy(*key).agg(F.max("o").alias("last")))
-        late = batch.select(*key, order.alias("o")).join(last_seen, key).filter(F.col("o") <= F.col("last"))
-        continued = prior.select(PUB, SEQ).join(batch_msgs, [PUB, SEQ], "left_semi").dropDuplicates()
-        redo = (late.select(*key)
-                .unionByName(log.join(continued, [PUB, SEQ], "left_semi").select(*key).filter(keyed))
-                .dropDuplicates())
-        if redo.isEmpty():
-            # Every change is later than all that its key has seen: apply on the previous version.
-            nxt = apply_changes(prev, accepted, spec)
-        else:
-            # Keys with late rows or continued messages are re-derived from their whole history;
-            # the rest of the batch applies on the previous version.
-            related = log.join(redo, key, "left_semi").select(PUB, SEQ).dropDuplicates()
-            history = log.join(related, [PUB, SEQ], "left_semi")
-            accepted_h, _ = split_messages(history, spec)
-            rederived = apply_changes(snapshot.join(redo, key, "left_semi"),
-                                      accepted_h.join(redo, key, "left_semi"), spec)
-            incremental = apply_changes(prev.join(redo, key, "left_anti"),
-                                        accepted.join(redo, key, "left_anti"), spec)
-            nxt = incremental.unionByName(rederived)
-
-    rejected = verdicts.filter(~F.col("accepted")).select(PUB, SEQ)
-    dead = change_dead_letters(msg_rows.dropDuplicates().join(rejected, [PUB, SEQ], "left_semi"), verdicts, batch_id)
+    folder = F.pmod(F.xxhash64(*key), F.lit(KEY_FOLDERS))
+    _append(valid, folder, f"{out}/history", batch_id)
+    history = _read(spark, f"{out}/history", valid.schema).filter(F.col(_BATCH) <= batch_id)
+    new = history.filter(F.col(_BATCH) == batch_id)
+    last = storage.latest_version(spark, f"{out}/state")
+    previous = last and spark.read.parquet(storage.version_path(f"{out}/state", last))
+    if previous:
+        again = reopened_keys(new, previous, spec)
+        again = (again if revoked is None else again.unionByName(revoked)).dropDuplicates().checkpoint()
+        parts = _folders(again, folder)
+        if parts:
+            whole = history.filter(F.col(_PART).isin(parts)).join(again, key, "left_semi")
+            if excluded is not None:
+                whole = whole.join(excluded, [PUB, SEQ], "left_anti")
+            new = new.join(again, key, "left_anti").unionByName(whole)
+            previous = previous.join(again, key, "left_anti")
+    storage.write_once(fold_changes(new, spec, previous or None), storage.version_path(f"{out}/state", batch_id + 1))
+
+
+def _apply_batch(spark: SparkSession, spec: TableSpec, out: str, batch: DataFrame, batch_id: int) -> None:
+    if storage.is_committed(spark, storage.version_path(f"{out}/state", batch_id + 1)):
+        return
+    key, folder = list(spec.key), F.floor(F.col(SEQ) / POSITIONS_PER_FOLDER)
+    _append(batch, folder, f"{out}/log", batch_id)
+    log = _read(spark, f"{out}/log", batch.schema)
+    rows = log.filter(F.col(_BATCH) == batch_id).drop(_BATCH, _PART)
+    earlier = None
+    if batch_id:
+        same = log.filter((F.col(_BATCH) < batch_id) & F.col(_PART).isin(_folders(rows, folder))).drop(_BATCH, _PART)
+        earlier = same.join(rows.select(PUB, SEQ).dropDuplicates(), [PUB, SEQ], "left_semi")
+    messages = rows if earlier is None else rows.unionByName(earlier)
+    _, verdicts = split_messages(messages, spec)
+    verdicts = verdicts.filter(~F.col("accepted")).checkpoint()
+    rejected = verdicts.select(PUB, SEQ)
+    dead = change_dead_letters(messages.dropDuplicates().join(rejected, [PUB, SEQ], "left_semi"), verdicts, batch_id)
     (dead.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(f"{out}/dead_letters"))
-    storage.write_once(nxt, version)
+    revoked = excluded = None
+    if earlier is not None:
+        revoked = earlier.join(rejected, [PUB, SEQ], "left_semi").select(*key).dropna()
+        excluded = _dead_letters(spark, out).select(PUB, SEQ).dropDuplicates()
+    advance(spark, spec, out, rows.dropDuplicates().join(rejected, [PUB, SEQ], "left_anti"), revoked, excluded, batch_id)
 
 
-def replicate_stream(spark: SparkSession, source: DataFrame, snapshot: DataFrame, spec: TableSpec, out: str,
-                     processing_time: str | None = None):
+def replicate_stream(spark: SparkSession, source: DataFrame, spec: TableSpec, out: str, processing_time: str | None = None):
     """Start the replication stream; ``processing_time`` None drains what is there and stops."""
     w = (source.writeStream.option("checkpointLocation", f"{out}/_stream_checkpoint")
-         .foreachBatch(lambda df, bid: _apply_batch(spark, snapshot, spec, out, df, bid)))
+         .foreachBatch(lambda df, bid: _apply_batch(spark, spec, out, df, bid)))
     w = w.trigger(availableNow=True) if processing_time is None else w.trigger(processingTime=processing_time)
     return w.start()
 
 
 def current_replica(spark: SparkSession, out: str, snapshot: DataFrame, spec: TableSpec) -> DataFrame:
-    v = storage.latest_version(spark, f"{out}/replica")
-    return snapshot if v is None else spark.read.schema(spec.schema).parquet(storage.version_path(f"{out}/replica", v))
+    """The snapshot with all changes of the committed batches."""
+    last = storage.latest_version(spark, f"{out}/state")
+    return snapshot if last is None else materialise(snapshot, spark.read.parquet(storage.version_path(f"{out}/state", last)), spec)
+
+
+def _dead_letters(spark: SparkSession, out: str) -> DataFrame:
+    path = f"{out}/dead_letters"
+    return spark.read.schema(DEAD_LETTER_SCHEMA).parquet(path) if storage.exists(spark, path) else spark.createDataFrame([], DEAD_LETTER_SCHEMA)
 
 
 def read_dead_letters(spark: SparkSession, out: str) -> DataFrame:
     """One row per dead-lettered message, as of the latest batch that judged it (late rows can change a reason)."""
-    path = f"{out}/dead_letters"
-    schema = DEAD_LETTER_SCHEMA
-    dead = spark.read.schema(schema).parquet(path) if storage.exists(spark, path) else spark.createDataFrame([], schema)
+    dead = _dead_letters(spark, out)
     latest = dead.groupBy(PUB, SEQ).agg(F.max("batch").alias("batch"))
     return message_summary(dead.join(latest, [PUB, SEQ, "batch"], "left_semi"))

@@ -1,15 +1,21 @@
 """Stream replication under batch cuts and restarts equals the batch result."""
 
+import random
 import tempfile
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from relaytide.plans import replication
+from relaytide.operators.apply import apply_changes
+from relaytide.operators.validate import split_messages
+from relaytide.plans import replication, streams
 from relaytide.sources.tables import SCHEMAS, read_table
-from relaytide.spec import INVOICES
+from relaytide.spec import INVOICES, table_spec
 from relaytide.streaming import replicate
 
+SMALL = T.StructType([T.StructField("k", T.LongType()), T.StructField("a", T.StringType())])
+
 
 def _split_log(spark, root, pieces):
     """The log written as ``pieces`` files in arrival order, so late rows fall in later micro-batches."""
@@ -31,10 +37,10 @@ def test_batch_cuts_and_restart_do_not_change_the_replica(spark, small):
     folder = _split_log(spark, small, 5)
     out = tempfile.mkdtemp(prefix="relaytide-stream-out-")
     snapshot = read_table(spark, small, "invoices")
-    q = replicate.replicate_stream(spark, _stream(spark, folder), snapshot, INVOICES, out)
+    q = replicate.replicate_stream(spark, _stream(spark, folder), INVOICES, out)
     q.awaitTermination()
     # Restart on the same checkpoint: nothing new arrives, nothing is applied twice.
-    q = replicate.replicate_stream(spark, _stream(spark, folder), snapshot, INVOICES, out)
+    q = replicate.replicate_stream(spark, _stream(spark, folder), INVOICES, out)
     q.awaitTermination()
     streamed = replicate.current_replica(spark, out, snapshot, INVOICES)
     batch = replication.replicate_invoices(spark, small)
@@ -51,8 +57,8 @@ def test_stop_after_version_before_checkpoint_commit(spark, small):
     snapshot = read_table(spark, small, "invoices")
     first = spark.read.schema(SCHEMAS["invoice_changes"]).parquet(f"{folder}/part=001")
     # The work of micro-batch 0 happens, then the process stops before the stream records it.
-    replicate._apply_batch(spark, snapshot, INVOICES, out, first, 0)
-    q = replicate.replicate_stream(spark, _stream(spark, folder), snapshot, INVOICES, out)
+    replicate._apply_batch(spark, INVOICES, out, first, 0)
+    q = replicate.replicate_stream(spark, _stream(spark, folder), INVOICES, out)
     q.awaitTermination()
     streamed = replicate.current_replica(spark, out, snapshot, INVOICES)
     batch = replication.replicate_invoices(spark, small)
@@ -63,6 +69,42 @@ def test_stop_after_version_before_checkpoint_commit(spark, small):
         (r._pub, r._seq, r.reason) for r in expected.collect())
 
 
+def _small_log(spark, rows):
+    """Made-up changes of a small table: (batch, publisher, position, operation, key, value)."""
+    changes = [(b, p, s, "t", op, 1, [] if op == "D" else ["a"], k, v) for b, p, s, op, k, v in rows]
+    return spark.createDataFrame(changes, "batch int, _pub string, _seq long, _table string, _op string, _ver int, _updated array<string>, k long, a string")
+
+
+def test_any_cut_of_small_histories_equals_the_whole_log(spark, monkeypatch):
+    monkeypatch.setattr(replicate, "POSITIONS_PER_FOLDER", 3)
+    spec = table_spec("t", SMALL, ["k"])
+    rng = random.Random(4)
+    rows, k = [], 0
+    for k in range(400):
+        ops = [rng.choice("IIUDD") for _ in range(rng.randint(1, 5))]
+        rows += [(rng.randrange(3), "p", 100 * i + k % 50, op, k, f"{k}.{i}") for i, op in enumerate(ops)]
+    # Rows of one message in several batches: a second value for a key, or a null key, makes it invalid late.
+    rows += [(b, "q", 7, "I", 500 + b, "x") for b in range(3)] + [(b, "q", 8, "U", 3, f"y{b}") for b in range(2)]
+    rows += [(0, "q", 9, "D", k, None) for k in range(0, 90, 7)] + [(2, "q", 9, "D", None, None)]
+    log = _small_log(spark, rows)
+    base = spark.createDataFrame([(k, "base") for k in range(0, 400, 2)], SMALL)
+    out = tempfile.mkdtemp(prefix="relaytide-stream-out-")
+    for batch in range(3):
+        replicate._apply_batch(spark, spec, out, log.filter(F.col("batch") == batch).drop("batch"), batch)
+        sofar = log.filter(F.col("batch") <= batch).drop("batch")
+        accepted, verdicts = split_messages(sofar, spec)
+        want = apply_changes(base, accepted, spec)
+        assert sorted(replicate.current_replica(spark, out, base, spec).collect()) == sorted(want.collect())
+        dead = replicate.read_dead_letters(spark, out).select("_pub", "_seq", "reason").collect()
+        assert sorted(dead) == sorted(verdicts.filter(~F.col("accepted")).select("_pub", "_seq", "reason").collect())
+
+
+def test_arrival_does_not_matter(spark, small):
+    streamed = streams.replicate_invoices_stream_by_arrival(spark, small)
+    batch = replication.replicate_invoices(spark, small)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
 def test_in_order_batches_apply_incrementally(spark, small):
     """Pieces cut by message order: no late rows and no split messages, so batches apply on the last version."""
     folder = tempfile.mkdtemp(prefix="relaytide-stream-log-")
@@ -75,7 +117,7 @@ def test_in_order_batches_apply_incrementally(spark, small):
         cut.filter(F.col("__piece") == i).drop("__piece").coalesce(1).write.parquet(f"{folder}/part={i:03d}")
     out = tempfile.mkdtemp(prefix="relaytide-stream-out-")
     snapshot = read_table(spark, small, "invoices")
-    q = replicate.replicate_stream(spark, _stream(spark, folder), snapshot, INVOICES, out)
+    q = replicate.replicate_stream(spark, _stream(spark, folder), INVOICES, out)
     q.awaitTermination()
     streamed = replicate.current_replica(spark, out, snapshot, INVOICES)
     batch = replication.replicate_invoices(spark, small)
