@@ -11,7 +11,7 @@ from relaytide.session import run_dir
 from relaytide.sources import storage
 from relaytide.sources.tables import SCHEMAS, output_dir, read_table
 from relaytide.spec import INVOICES, SALES_ORDERS
-from relaytide.streaming import replicate, volume
+from relaytide.streaming import queue, replicate, volume
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
@@ -62,6 +62,21 @@ def replicate_invoices_stream_by_arrival(spark: SparkSession, root: str, slices:
     return replicate.current_replica(spark, out, read_table(spark, root, "invoices"), INVOICES)
 
 
+def replicate_queue_stream(spark: SparkSession, root: str, slices: int = 3) -> DataFrame:
+    """Invoices and orders replicas kept from the raw queue as it arrived, one row per invoice or order.
+
+    ``row_id`` is the key; columns that a table lacks are null.
+    """
+    out = output_dir(spark, "replicate_queue_stream", root, "invoices", "sales_orders", "queue_messages")
+    for stream in arrivals(spark, read_table(spark, root, "queue_messages"), "enqueued_at", f"{out}/inbox", slices):
+        queue.replicate_queue(spark, stream, out).awaitTermination()
+    invoices, orders = (
+        queue.current_table(spark, out, read_table(spark, root, name), spec).withColumnRenamed(spec.key[0], "row_id").select(
+            F.lit(spec.name).alias("object_name"), "row_id", *spec.values)
+        for name, spec in (("invoices", INVOICES), ("sales_orders", SALES_ORDERS)))
+    return invoices.unionByName(orders, allowMissingColumns=True)
+
+
 def change_volume_by_hour(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "change_volume_by_hour", root)
     for q in volume.start_hourly_volume(spark, table_stream(spark, root, "invoice_changes"), out):

@@ -26,6 +26,8 @@ own checkpoint (offsets) lives beside the state.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,24 +38,24 @@ from relaytide.sources import storage
 from relaytide.sources.deadletter import DEAD_LETTER_SCHEMA, change_dead_letters, message_summary
 from relaytide.spec import PUB, SEQ, TableSpec
 
-_BATCH, _PART = "__rt_batch", "__rt_part"
+BATCH, PART = "__rt_batch", "__rt_part"
 POSITIONS_PER_FOLDER = 1_000_000
 KEY_FOLDERS = 16
 
 
-def _append(rows: DataFrame, part: F.Column, path: str, batch_id: int) -> None:
+def append_batch(rows: DataFrame, part: F.Column, path: str, batch_id: int) -> None:
     """Write a batch's rows, replacing those of an earlier attempt at the same batch."""
-    (rows.withColumns({_BATCH: F.lit(batch_id), _PART: part}).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(_BATCH, _PART).parquet(path))
+    (rows.withColumns({BATCH: F.lit(batch_id), PART: part}).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH, PART).parquet(path))
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType, parts: list[int] | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: T.StructType, parts: list[int] | None = None) -> DataFrame:
     """Rows of all batches, from the named folders alone; the schema is declared, as no batch may have left a file."""
     if not storage.exists(spark, path):
-        return spark.createDataFrame([], schema).withColumns({_BATCH: F.lit(0), _PART: F.lit(0)})
-    tagged = T.StructType([*schema.fields, T.StructField(_BATCH, T.IntegerType()), T.StructField(_PART, T.IntegerType())])
+        return spark.createDataFrame([], schema).withColumns({BATCH: F.lit(0), PART: F.lit(0)})
+    tagged = T.StructType([*schema.fields, T.StructField(BATCH, T.IntegerType()), T.StructField(PART, T.IntegerType())])
     rows = spark.read.schema(tagged).parquet(path)
-    return rows if parts is None else rows.filter(F.col(_PART).isin(parts))
+    return rows if parts is None else rows.filter(F.col(PART).isin(parts))
 
 
 def _folders(rows: DataFrame, part: F.Column) -> list[int]:
@@ -61,17 +63,19 @@ def _folders(rows: DataFrame, part: F.Column) -> list[int]:
     return [r[0] for r in rows.select(part.cast("int")).distinct().collect()]
 
 
-def advance(spark: SparkSession, spec: TableSpec, out: str, valid: DataFrame, revoked: DataFrame | None,
-            excluded: DataFrame | None, batch_id: int) -> None:
+def advance(spark: SparkSession, spec: TableSpec, out: str, valid: DataFrame, batch_id: int,
+            revoked: DataFrame | None = None, settle: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
     """Fold a batch's valid change rows into the state and write its next version.
 
-    Keys in ``revoked`` are folded anew from their history without the messages in ``excluded``.
+    Keys in ``revoked`` are folded anew from their history, of which ``settle`` keeps the rows that still hold.
     """
+    if storage.is_committed(spark, storage.version_path(f"{out}/state", batch_id + 1)):
+        return
     key = list(spec.key)
     folder = F.pmod(F.xxhash64(*key), F.lit(KEY_FOLDERS))
-    _append(valid, folder, f"{out}/history", batch_id)
-    history = _read(spark, f"{out}/history", valid.schema).filter(F.col(_BATCH) <= batch_id)
-    new = history.filter(F.col(_BATCH) == batch_id)
+    append_batch(valid, folder, f"{out}/history", batch_id)
+    history = read_batches(spark, f"{out}/history", valid.schema).filter(F.col(BATCH) <= batch_id)
+    new = history.filter(F.col(BATCH) == batch_id)
     last = storage.latest_version(spark, f"{out}/state")
     previous = last and spark.read.parquet(storage.version_path(f"{out}/state", last))
     if previous:
@@ -79,9 +83,7 @@ def advance(spark: SparkSession, spec: TableSpec, out: str, valid: DataFrame, re
         again = (again if revoked is None else again.unionByName(revoked)).dropDuplicates().checkpoint()
         parts = _folders(again, folder)
         if parts:
-            whole = history.filter(F.col(_PART).isin(parts)).join(again, key, "left_semi")
-            if excluded is not None:
-                whole = whole.join(excluded, [PUB, SEQ], "left_anti")
+            whole = settle(history.filter(F.col(PART).isin(parts)).join(again, key, "left_semi"))
             new = new.join(again, key, "left_anti").unionByName(whole)
             previous = previous.join(again, key, "left_anti")
     storage.write_once(fold_changes(new, spec, previous or None), storage.version_path(f"{out}/state", batch_id + 1))
@@ -91,12 +93,12 @@ def _apply_batch(spark: SparkSession, spec: TableSpec, out: str, batch: DataFram
     if storage.is_committed(spark, storage.version_path(f"{out}/state", batch_id + 1)):
         return
     key, folder = list(spec.key), F.floor(F.col(SEQ) / POSITIONS_PER_FOLDER)
-    _append(batch, folder, f"{out}/log", batch_id)
-    log = _read(spark, f"{out}/log", batch.schema)
-    rows = log.filter(F.col(_BATCH) == batch_id).drop(_BATCH, _PART)
+    append_batch(batch, folder, f"{out}/log", batch_id)
+    log = read_batches(spark, f"{out}/log", batch.schema)
+    rows = log.filter(F.col(BATCH) == batch_id).drop(BATCH, PART)
     earlier = None
     if batch_id:
-        same = log.filter((F.col(_BATCH) < batch_id) & F.col(_PART).isin(_folders(rows, folder))).drop(_BATCH, _PART)
+        same = log.filter((F.col(BATCH) < batch_id) & F.col(PART).isin(_folders(rows, folder))).drop(BATCH, PART)
         earlier = same.join(rows.select(PUB, SEQ).dropDuplicates(), [PUB, SEQ], "left_semi")
     messages = rows if earlier is None else rows.unionByName(earlier)
     _, verdicts = split_messages(messages, spec)
@@ -105,11 +107,10 @@ def _apply_batch(spark: SparkSession, spec: TableSpec, out: str, batch: DataFram
     dead = change_dead_letters(messages.dropDuplicates().join(rejected, [PUB, SEQ], "left_semi"), verdicts, batch_id)
     (dead.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(f"{out}/dead_letters"))
-    revoked = excluded = None
-    if earlier is not None:
-        revoked = earlier.join(rejected, [PUB, SEQ], "left_semi").select(*key).dropna()
-        excluded = _dead_letters(spark, out).select(PUB, SEQ).dropDuplicates()
-    advance(spark, spec, out, rows.dropDuplicates().join(rejected, [PUB, SEQ], "left_anti"), revoked, excluded, batch_id)
+    revoked = None if earlier is None else earlier.join(rejected, [PUB, SEQ], "left_semi").select(*key).dropna()
+    excluded = _dead_letters(spark, out).select(PUB, SEQ).dropDuplicates()
+    advance(spark, spec, out, rows.dropDuplicates().join(rejected, [PUB, SEQ], "left_anti"), batch_id, revoked,
+            lambda history: history.join(excluded, [PUB, SEQ], "left_anti"))
 
 
 def replicate_stream(spark: SparkSession, source: DataFrame, spec: TableSpec, out: str, processing_time: str | None = None):
