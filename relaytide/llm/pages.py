@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from html.parser import HTMLParser
 from itertools import zip_longest
 
@@ -18,6 +20,7 @@ HEAD_CONTENT = frozenset("head title base basefont bgsound link meta style scrip
 HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figure table ul ol dl hr".split())
 BLOCKS = SPACED | frozenset("address article aside body dd details div dt fieldset footer form header html legend li main nav section summary tr caption tbody thead tfoot".split())
+TABLE_PARTS = frozenset("table tr tbody thead tfoot".split())
 # A start tag ends an open element of these kinds, unless one of the second kinds lies between.
 IMPLIED_END = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -26,6 +29,9 @@ IMPLIED_END = {
     **dict.fromkeys(BLOCKS - {"html", "body", "li", "dt", "dd", "tr", "tbody", "thead", "tfoot"}, ({"p"}, {"td", "th", "li", "div", "table"})),
 }
 
+# Bounds on layout, not on text: items and cells nested deeper are laid out as plain blocks, longer cells get no padding.
+DEEPEST_LAYOUT, WIDEST_PADDING = 32, 60
+
 
 class Node:
     """An element with its children: nodes and strings."""
@@ -36,7 +42,8 @@ class Node:
         attributes = attributes or {}
         self.tag = tag
         self.hidden = tag in HIDDEN or "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
-        self.start = attributes.get("start") or "1"
+        start = (attributes.get("start") or "").strip()
+        self.start = int(start) if re.fullmatch("-?[0-9]{1,9}", start) else 1
         self.children: list[Node | str] = []
 
 
@@ -46,39 +53,48 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [Node("html")]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of each tag's open elements, so that none is searched for
+
+    def parse_marked_section(self, i, report=1):
+        """``<![`` starts a comment that ends with the next ``>``, as in browsers."""
+        return self.parse_bogus_comment(i, 0)
+
+    def last(self, tags: Iterable[str]) -> int:
+        """The place of the innermost open element of these tags; 0, the root, without any."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
+
+    def close_from(self, place: int) -> None:
+        """Ends the open element at ``place`` and all within it; the root stays open."""
+        while len(self.open) > max(place, 1):
+            self.places[self.open.pop().tag].pop()
 
     def end_head(self) -> None:
         """Ends a head left open once something comes that can't stand in it."""
         if self.open[-1].tag == "head":
-            del self.open[next(at for at, node in enumerate(self.open) if node.tag == "head"):]
+            self.close_from(self.places["head"][0])
 
     def handle_starttag(self, tag, attrs):
         if tag not in HEAD_CONTENT:
             self.end_head()
         ends, fences = IMPLIED_END.get(tag, ((), ()))
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag in ends:
-                del self.open[at:]
-                break
-            if self.open[at].tag in fences:
-                break
+        ended = self.last(ends)
+        if ended > self.last(fences):
+            self.close_from(ended)
         if tag == "body":  # an unclosed head ends where the body starts
-            del self.open[1:]
+            self.close_from(1)
         node = Node(tag, dict(attrs))
         self.open[-1].children.append(node)
         if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(node)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag == tag:
-                del self.open[at:]
-                break
-            if self.open[at].tag in ("table", "td", "th") and tag not in ("table", "tr", "tbody", "thead", "tfoot"):
-                break
+        ended = self.last([tag])
+        if ended and (tag in TABLE_PARTS or ended >= self.last(("table", "td", "th"))):
+            self.close_from(ended)
 
     def handle_data(self, data):
         if data.strip(" \t\n\f\r"):
@@ -111,17 +127,31 @@ class Flow:
 
 
 def _table(rows: list[list[str]]) -> str:
-    """Cells in columns of equal width; a cell of several lines takes as many lines of its row."""
-    columns = [max(len(line) for cell in column for line in cell.split("\n")) for column in zip_longest(*rows, fillvalue="")]
-    lines = ("  ".join(part.ljust(width) for part, width in zip(line, columns)).rstrip()
-             for row in rows for line in zip_longest(*[cell.split("\n") for cell in row], fillvalue=""))
+    """Cells in columns of equal width; a cell of several lines takes as many lines of its row.
+
+    Columns are padded up to 60 characters. A row whose lines would be mostly empty has its cells one below the other.
+    """
+    cells = [[cell.split("\n") for cell in row] for row in rows]
+    widths: list[int] = []
+    for row in cells:
+        widths += [0] * (len(row) - len(widths))
+        for at, cell in enumerate(row):
+            widths[at] = max(widths[at], min(WIDEST_PADDING, max(map(len, cell))))
+    lines: list[str] = []
+    for row, text in zip(cells, rows):
+        if max(map(len, row)) * len(row) > 64 + sum(map(len, text)):
+            lines += filter(None, text)
+        else:
+            lines += ("  ".join(part.ljust(width) for part, width in zip(line, widths)).rstrip() for line in zip_longest(*row, fillvalue=""))
     return "\n".join(lines)
 
 
 def render(page: str | None) -> str:
     """All visible text of a page: paragraphs parted by blank lines, list items marked, table cells aligned."""
     builder = TreeBuilder()
-    builder.feed(page or "")
+    # Python refuses to read very long numbers; character references of that length name no character anyway.
+    page = re.sub("&#0+(?=[0-9])", "&#", page or "")
+    builder.feed(re.sub("&#([0-9]{9})[0-9]+", r"&#\1", page))
     builder.close()
     flows, tables, lists = [Flow()], [], []
     # An explicit stack, since pages nest deeper than Python's calls may; a tuple closes its element.
@@ -134,7 +164,7 @@ def render(page: str | None) -> str:
             flow.write(item, keep=pre > 0)
             continue
         leaving = isinstance(item, tuple)
-        node = item[0] if leaving else item
+        node, framed = item if leaving else (item, len(flows) <= DEEPEST_LAYOUT)
         tag = node.tag
         if not leaving and node.hidden:
             continue
@@ -144,14 +174,14 @@ def render(page: str | None) -> str:
         if tag in BLOCKS and not (tag == "tr" and tables):
             flow.break_line(2 if tag in SPACED and not (lists and tag in ("ul", "ol", "p")) else 1)
         if not leaving:
-            todo.append((node,))
+            todo.append((node, framed))
             todo.extend(reversed(node.children))
         step = -1 if leaving else 1
         if tag == "pre":
             pre += step
         elif tag in ("ul", "ol"):
-            lists.pop() if leaving else lists.append(int(node.start) if tag == "ol" and node.start.isdecimal() else None)
-        elif tag == "li" or tag in ("td", "th") and tables or tag == "table":
+            lists.pop() if leaving else lists.append(node.start if tag == "ol" else None)
+        elif framed and (tag == "li" or tag in ("td", "th") and tables or tag == "table"):
             if not leaving:
                 flows.append(Flow())
                 if tag == "table":
@@ -174,6 +204,8 @@ def render(page: str | None) -> str:
                 flows[-1].break_line(2 if tag == "table" else 1)
         elif tag == "tr" and tables and not leaving:
             tables[-1].append([])
+        elif tag in ("td", "th"):
+            flow.blank = True
     return flows[0].text()
 
 
