@@ -14,8 +14,9 @@ from relaytide.llm.text import fresh
 WINDOW = 128
 WIDTHS = (2, 3, 4)
 FILTERS = 16
-SAMPLE_PER_LANGUAGE = 1000
-PASSAGE = 1024
+SAMPLE_PER_LANGUAGE = 500
+# How much more a window of a rare language may count than the average; without a limit a few windows drown all others.
+HIGHEST_WEIGHT = 4.0
 UNKNOWN = "und"
 
 
@@ -63,7 +64,7 @@ class ByteNetwork:
         return e / e.sum(1, keepdims=True)
 
     @classmethod
-    def train(cls, texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.2, seed: int = 7) -> ByteNetwork:
+    def train(cls, texts: list[str], labels: list[str], epochs: int = 4, rate: float = 0.2, seed: int = 7) -> ByteNetwork:
         """Fit by stochastic gradient descent; only the winning place of each filter passes a gradient back."""
         rng = np.random.default_rng(seed)
         languages = sorted(set(labels))
@@ -73,8 +74,8 @@ class ByteNetwork:
         rows = [windows(t) for t in texts]
         x = np.concatenate(rows)
         y = np.repeat([languages.index(v) for v in labels], [len(r) for r in rows])
-        # Each language weighs the same, however many windows it has.
-        weight = (len(y) / len(languages) / np.bincount(y, minlength=len(languages)))[y].astype("f4")
+        # Languages weigh the same, however many windows they have, unless one has very few.
+        weight = np.minimum(len(y) / len(languages) / np.bincount(y, minlength=len(languages)), HIGHEST_WEIGHT)[y].astype("f4")
         net.training = True
         for epoch in range(epochs):
             step = rate / (1 + epoch)
@@ -99,21 +100,20 @@ class ByteNetwork:
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                     per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNetwork | None:
-    """Fit a network to about ``per_language`` texts of each language, chosen by hash; None without any.
+    """Fit a network to about ``per_language`` different texts of each language, chosen by hash; None without any.
 
-    The sample bounds what reaches the driver: a passage of 1,024 characters of each text, from a place that
-    its hash chooses. Null languages and texts without a letter teach nothing.
+    The sample bounds the rows that reach the driver; its texts are read whole. Copies of a text count once, so that
+    a text in half of all rows neither fills the sample nor makes it larger. Null languages and texts without a letter
+    teach nothing.
     """
     usable = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("h"))
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.approx_count_distinct("h").alias("n")).collect()}
     if not counts:
         return None
     share = F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, min(1.0, per_language / n))])
-    start = F.pmod(F.shiftright("h", 20), F.greatest(F.length("text") - PASSAGE, F.lit(1))).cast("int") + 1
-    sample = usable.where(F.pmod("h", F.lit(1_000_000)) < 1_000_000 * share[F.col("lang")]).select(
-        "h", "lang", F.col("text").substr(start, F.lit(PASSAGE)).alias("text")).toPandas()
-    sample = sample.sort_values(["h", "lang", "text"])  # the same model whatever order the rows came in
+    sample = usable.where(F.pmod("h", F.lit(1_000_000)) < 1_000_000 * share[F.col("lang")]).dropDuplicates(["lang", "h"]).toPandas()
+    sample = sample.sort_values(["h", "lang"])  # the same model whatever order the rows came in
     return ByteNetwork.train(sample["text"].tolist(), sample["lang"].tolist()) if len(sample) else None
 
 

@@ -108,6 +108,19 @@ def test_languages_of_held_out_documents(spark, medium):
     assert [r[name]["lang"] == "und" for r in odd.orderBy("doc_id").collect()] == [True] * 4 + [False] * 4
 
 
+def test_rare_languages_and_copies_leave_the_others_right(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").where("lang is not null").select("doc_id", "text", "lang")
+    held_out = bucket(F.col("doc_id"), 5) == 0
+    # Made-up languages of one text each, and one text in half of all rows.
+    rare = spark.createDataFrame([(-i, f"q{i}x zz{i} " * 40, f"rare{i}") for i in range(1, 6)], "doc_id long, text string, lang string")
+    copies = spark.range(9000).select(F.col("id").alias("doc_id"), F.lit("the same words again and again").alias("text"), F.lit("en").alias("lang"))
+    network = language.learn_languages(docs.where(~held_out).union(rare).union(copies))
+    assert len(network.languages) == docs.select("lang").distinct().count() + 5
+    found, name = language.identify_languages(docs.where(held_out), network)
+    right, total = found.where(F.col(name)["lang"] != "und").agg(F.count_if(F.col(name)["lang"] == F.col("lang")), F.count("*")).first()
+    assert right >= 0.95 * total
+
+
 def test_licences():
     assert licenses.scan(ODD[-1])[:6] == (8, 3, 0, 4, "apache,mit", "apache,mit")
     assert licenses.scan(None)[:6] == (0, 0, None, None, "", "")
