@@ -62,7 +62,7 @@ def replicate_invoices_stream_by_arrival(spark: SparkSession, root: str, slices:
     return replicate.current_replica(spark, out, read_table(spark, root, "invoices"), INVOICES)
 
 
-def replicate_queue_stream(spark: SparkSession, root: str, slices: int = 3) -> DataFrame:
+def replicate_queue_stream(spark: SparkSession, root: str, slices: int = 2) -> DataFrame:
     """Invoices and orders replicas kept from the raw queue as it arrived, one row per invoice or order.
 
     ``row_id`` is the key; columns that a table lacks are null.
