@@ -18,11 +18,11 @@ from relaytide.operators.validate import message_verdicts, split_messages
 from relaytide.sources import storage
 from relaytide.sources.deadletter import change_dead_letters, message_summary, read_dead_letters, write_dead_letters
 from relaytide.sources.tables import SCHEMAS, output_dir, read_table
-from relaytide.spec import DELETE, INSERT, INVOICES, SALES_ORDERS, SEQ, UPDATE, TableSpec, table_spec
+from relaytide.spec import DELETE, INSERT, INVOICES, OP, SALES_ORDERS, SEQ, SUPPORTED_VERSIONS, UPDATE, TableSpec, table_spec
 
 
 def replicate(spark: SparkSession, base: DataFrame, log: DataFrame, spec: TableSpec, out: str,
-              batch: int = 0) -> tuple[DataFrame, DataFrame]:
+              batch: int = 0, versions: tuple[int, ...] = SUPPORTED_VERSIONS) -> tuple[DataFrame, DataFrame]:
     """Validate ``log``, dead-letter invalid messages, apply the rest to ``base`` as a new version.
 
     Order of writes: verdicts, dead letters, then the replica version, whose
@@ -37,7 +37,7 @@ def replicate(spark: SparkSession, base: DataFrame, log: DataFrame, spec: TableS
         distinct_path = f"{out}/distinct_log/batch={batch}"
         storage.write_once(log.dropDuplicates(), distinct_path)
         distinct = spark.read.schema(log.schema).parquet(distinct_path)
-        storage.write_once(message_verdicts(distinct, spec), verdict_path)
+        storage.write_once(message_verdicts(distinct, spec, versions=versions), verdict_path)
         verdicts = spark.read.parquet(verdict_path)
         rejected = verdicts.filter(~F.col("accepted")).select("_pub", "_seq")
         rejected_rows = distinct.join(rejected, ["_pub", "_seq"], "left_semi")
@@ -86,6 +86,32 @@ def refresh_sales_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema("customer_id bigint, month date, invoices bigint, lines bigint, sales double").parquet(path)
 
 
+def refresh_open_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that still await an invoice, with their lines and worth, from both replicas brought up to date first."""
+    tables = ("sales_orders", "order_changes", "invoices", "invoice_changes", "order_lines")
+    path = storage.version_path(output_dir(spark, "refresh_open_orders", root, *tables), 1)
+    if not storage.is_committed(spark, path):
+        lines = read_table(spark, root, "order_lines").groupBy("order_id").agg(
+            F.count(F.lit(1)).alias("lines"), F.sum(F.col("quantity") * F.coalesce("unit_price", F.lit(0.0))).alias("amount"))
+        invoiced = replicate_invoices(spark, root).select("order_id")
+        waiting = replicate_orders(spark, root).select("order_id", "customer_id", "order_date", "expected_delivery_date").join(
+            invoiced, "order_id", "left_anti")
+        storage.write_once(waiting.join(lines, "order_id", "left").fillna({"lines": 0, "amount": 0.0}), path)
+    return spark.read.schema("order_id bigint, customer_id bigint, order_date date, expected_delivery_date date, lines bigint, amount double").parquet(path)
+
+
+def retry_dead_letters(spark: SparkSession, root: str, versions: tuple[int, ...] = (1, 2)) -> DataFrame:
+    """What the invoices replica gains, loses or alters once messages of more versions are understood.
+
+    The messages take their own place in the order, so later changes still win. The corrected replica is a new complete
+    version with its own dead letters: those that still fail. Each row has all its new values, null for a removed key.
+    """
+    out = output_dir(spark, f"retry_dead_letters-{'-'.join(map(str, versions))}", root, "invoices", "invoice_changes")
+    corrected, _ = replicate(spark, read_table(spark, root, "invoices"), read_table(spark, root, "invoice_changes"), INVOICES, out, versions=versions)
+    changed = diff_images(replicate_invoices(spark, root), corrected, INVOICES).select("invoice_id", OP)
+    return changed.join(corrected, "invoice_id", "left")
+
+
 def valid_log(spark: SparkSession, root: str, name: str = "invoice_changes", spec: TableSpec = INVOICES) -> DataFrame:
     """The distinct rows of a log's valid messages, staged once as a committed table and read back.
 

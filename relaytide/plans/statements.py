@@ -9,14 +9,16 @@ result: the tests run both and compare.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
 
 
 def statement(name: str) -> str:
-    """The SQL text of ``plans/sql/<name>.sql``."""
-    return (SQL_DIR / f"{name}.sql").read_text()
+    """The SQL text of ``plans/sql/<name>.sql``; ``{other}`` in it stands for the text of another statement."""
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    return re.sub(r"\{(\w+)\}", lambda other: statement(other[1]), text)
 
 
 def names() -> list[str]:
