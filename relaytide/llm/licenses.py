@@ -18,13 +18,23 @@ NOTICES = {
     "redistribution and use in source and binary forms": "bsd",
     "mozilla public license": "mpl",
     "creative commons attribution": "cc-by",
+    "gnu lesser general public license": "lgpl",
+    "gnu library general public license": "lgpl",
+    "gnu affero general public license": "agpl",
+    "bsd license": "bsd",
+    "isc license": "isc",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee": "isc",
+    "eclipse public license": "epl",
+    "boost software license": "bsl",
+    "zlib license": "zlib",
+    "free and unencumbered software released into the public domain": "unlicense",
     "licensed under cc by": "cc-by",
     "licensed under cc by nc": "cc-by-nc",
     "licensed under cc by sa": "cc-by-sa",
 }
 TAG = "spdx license identifier"
 EXPRESSION = re.compile(r"(?i)spdx-license-identifier:[ \t]*([^\r\n]*)")
-TERM = re.compile(r"[A-Za-z0-9][A-Za-z0-9.+:-]*|[()]")
+TERM = re.compile(r"[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?|[()]")
 # Start of the identifiers of licences that allow use without conditions on derived work.
 PERMISSIVE = ("mit", "apache", "bsd", "isc", "zlib", "cc0", "cc-by", "unlicense", "0bsd", "boost", "bsl")
 CONDITIONS = ("cc-by-nc", "cc-by-sa", "cc-by-nd")
@@ -77,6 +87,21 @@ def evaluate(expression: str) -> tuple[frozenset[str], bool] | None:
     return values[0]
 
 
+def leading_expression(line: str) -> str:
+    """The part of a line before two terms that no operator joins: there other text follows the expression.
+
+    A small ``and`` or ``or`` just before that place belongs to the other text.
+    """
+    terms = TERM.findall(line)
+    for at in range(1, len(terms)):
+        before, term = terms[at - 1].lower(), terms[at].lower()
+        if before not in PRECEDENCE and before != "(" and term not in PRECEDENCE and term != ")":
+            while at > 2 and terms[at - 2] in PRECEDENCE:
+                at -= 2
+            return " ".join(terms[:at])
+    return " ".join(terms)
+
+
 @cache
 def _phrases() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
@@ -108,7 +133,7 @@ def scan(text: str | None) -> tuple:
             score = max(score, 0.8)
         else:
             tagged = True
-    for value in filter(None, map(evaluate, EXPRESSION.findall(text) if tagged else ())):
+    for value in filter(None, map(evaluate, map(leading_expression, EXPRESSION.findall(text) if tagged else ()))):
         labels |= value[0]
         permits &= value[1]
         score = 1.0

@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 from relaytide.llm.text import fresh
 
 BATCH_BYTES = 1 << 20
-CACHED_PIECES = 1_000_000
+CACHED_BYTES = 100_000_000
+PIECE_OVERHEAD = 120  # of a cached piece beside its text
 
 
 class PieceLengths(dict):
@@ -21,6 +22,7 @@ class PieceLengths(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        self.bytes = 0
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -39,6 +41,13 @@ class PieceLengths(dict):
     def _encode(self, batch: list[bytes]) -> None:
         encoded = self.tokenizer.encode_batch_fast([p.decode() for p in batch], add_special_tokens=False)
         self.update(zip(batch, map(len, encoded)))
+        self.bytes += sum(map(len, batch)) + PIECE_OVERHEAD * len(batch)
+
+    def trim(self) -> None:
+        """Forget all pieces once they take much memory."""
+        if self.bytes > CACHED_BYTES:
+            self.clear()
+            self.bytes = 0
 
 
 @lru_cache(maxsize=2)
@@ -55,8 +64,7 @@ def token_count(text: Column, tokenizer: str) -> Column:
     @F.pandas_udf("bigint")
     def count(texts: pd.Series) -> pd.Series:
         known = _lengths(tokenizer)
-        if len(known) > CACHED_PIECES:
-            known.clear()
+        known.trim()
         split = [t.encode().split() if t else [] for t in texts]  # on ASCII white space
         known.learn({p for pieces in split for p in pieces}.difference(known))
         return pd.Series([sum(map(known.__getitem__, pieces)) for pieces in split], dtype="int64")
