@@ -161,9 +161,10 @@ def replica_as_of(spark: SparkSession, root: str, position: int | None = None) -
 
 def net_changes(spark: SparkSession, root: str) -> DataFrame:
     """One net change per key that takes the snapshot straight to the fully applied replica."""
-    base = read_table(spark, root, "invoices")
-    final = apply_changes(base, _valid_invoice_log(spark, root), INVOICES)
-    return diff_images(base, final, INVOICES)
+    log = _valid_invoice_log(spark, root)
+    # Rows that the log never touches can't change, so they are left out of the comparison.
+    base = read_table(spark, root, "invoices").join(log.select("invoice_id").dropDuplicates(), "invoice_id", "left_semi")
+    return diff_images(base, apply_changes(base, log, INVOICES), INVOICES)
 
 
 def dead_letter_changes(spark: SparkSession, root: str) -> DataFrame:
