@@ -8,8 +8,8 @@ latest applied assignment of it.
 
 These are prefix scans in key order. A key that holds a large share of the
 log must not be scanned by one task, so the hottest keys (a bounded top-k)
-are cut into contiguous ``_seq`` ranges ("segments") of about
-``segment_rows`` events; every other key is one segment. Each segment is
+are cut into stretches ("segments") of ``segment_rows`` consecutive
+events; every other key is one segment. Each segment is
 scanned by its own window, and what a segment needs from the segments before
 it (latest insert and delete, versions started, latest value per column, the
 next applied change after it) is carried through a small table with one row
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relaytide.operators.apply import _before_everything, order_token
+from relaytide.operators.ranking import position_in_group
 from relaytide.plans.skew import HOT_KEY_LIMIT
 from relaytide.spec import DELETE, INSERT, OP, PUB, SEQ, UPDATE, UPDATED, TableSpec, conform_changes
 
@@ -42,20 +43,18 @@ def _events(replica: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFram
 
 
 def _segmented(ev: DataFrame, key: list[str], segment_rows: int, hot_limit: int) -> tuple[DataFrame, bool]:
-    """Adds ``__rt_seg``: 0 for ordinary keys; contiguous ``_seq`` ranges of about ``segment_rows`` for hot keys.
+    """Adds ``__rt_seg``: 0 for ordinary keys; for hot keys the number of each stretch of ``segment_rows`` events.
 
     Returns whether any key was cut. That is decided by one small aggregate
     first, so a log without hot keys is scanned once per key with no carries.
     """
-    stats = ev.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.min(SEQ).alias("lo"), F.max(SEQ).alias("hi"))
-    hot = (stats.filter(F.col("n") > segment_rows).orderBy(F.col("n").desc()).limit(hot_limit)
-           .select(*key, "lo", ((F.col("hi") - F.col("lo") + 1) / F.ceil(F.col("n") / segment_rows)).alias("w")))
+    counts = ev.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > segment_rows)
+    hot = counts.orderBy(F.col("n").desc()).limit(hot_limit).select(*key).checkpoint()
     if hot.isEmpty():
         return ev.withColumn(_SEG, F.lit(0).cast("long")), False
-    tagged = ev.join(F.broadcast(hot), key, "left")
-    seg = F.when(F.col("w").isNull() | F.col(SEQ).isNull(), F.lit(0)).otherwise(
-        F.floor((F.col(SEQ) - F.col("lo")) / F.col("w")).cast("long") + 1)
-    return tagged.withColumn(_SEG, seg).drop("lo", "w"), True
+    numbered = position_in_group(ev.join(F.broadcast(hot), key, "left_semi"), key, [_O], name=_SEG)
+    cut = numbered.withColumn(_SEG, F.floor(F.col(_SEG) / segment_rows))
+    return ev.join(F.broadcast(hot), key, "left_anti").withColumn(_SEG, F.lit(0).cast("long")).unionByName(cut), True
 
 
 def _assigns(c: str) -> Column:
