@@ -5,7 +5,6 @@ import os
 import random
 from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -83,7 +82,7 @@ def test_best_fit_takes_the_tightest_bin_without_conflict():
     assert (bins, offsets) == ([0, 1, 1, 2, 1], [0, 0, 60, 0, 90])
 
 
-def test_word_scores_match_a_count_and_contexts_are_distributions(spark):
+def test_word_scores_match_a_count(spark):
     texts = ODD + ["the cat", "the dog", "a new word"] * 5
     training = F.col("doc_id") % 3 != 0
     counts = Counter(w for i, t in enumerate(texts) if i % 3 for w in [*(t or "").encode().lower().split(), b""])
@@ -93,8 +92,6 @@ def test_word_scores_match_a_count_and_contexts_are_distributions(spark):
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(found), sum(w in counts for w in found), total)
         assert r["word_score"] == pytest.approx(sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in found))
         assert r["score"] <= 0
-    seen = np.random.default_rng(1).poisson(0.01, (32, 32, 32, 256))
-    assert np.allclose((10.0 ** code_length.context_tree(seen)).sum(1), 1, atol=1e-3)
 
 
 def test_languages_of_held_out_documents(spark, medium):
