@@ -292,17 +292,24 @@ def linked_counts(sizes: np.ndarray, grams: np.ndarray, split: int, threshold: f
     return linked.sum(1)
 
 
+def _deal(classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The texts of all classes of several, with the number of ``blocks`` over which their class is dealt.
+
+    A block holds up to 256 texts, fewer where the longest text of its class is so long that they would not fit.
+    """
+    members = classes.where("texts > 1").select("id", "class", "texts").join(sets, "id").withColumn("size", F.size("grams"))
+    longest = members.groupBy("class").agg(F.max("size").alias("most"))
+    per_block = F.greatest(F.lit(1), F.least(F.lit(BLOCK_TEXTS), F.floor(F.lit(BLOCK_GRAMS) / F.greatest("most", F.lit(1)))))
+    return members.join(longest, "class").withColumn("blocks", F.ceil(F.col("texts") / per_block)).drop("most")
+
+
 def count_links(classes: DataFrame, sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``id`` and ``links``, the exact number of similar texts, for every text of a class of several.
 
     Similar texts are always of one class, so all pairs of a class are compared. A large class is dealt over
     blocks of about 256 texts, and each pair of blocks is compared on its own; small classes share tasks.
     """
-    members = classes.where("texts > 1").select("id", "class", "texts").join(sets, "id").withColumn("size", F.size("grams"))
-    most = sets.agg(F.max(F.size("grams"))).first()[0] or 1
-    per_block = max(1, min(BLOCK_TEXTS, BLOCK_GRAMS // most))
-    members = members.withColumn("blocks", F.ceil(F.col("texts") / per_block))
-    blocks = members.groupBy("class", "blocks", F.pmod(F.xxhash64("id"), "blocks").alias("block")).agg(
+    blocks = _deal(classes, sets).groupBy("class", "blocks", F.pmod(F.xxhash64("id"), "blocks").alias("block")).agg(
         F.collect_list(F.struct("id", "size", "grams")).alias("m")).select(
         "class", "blocks", "block", F.col("m.id").alias("ids"), F.col("m.size").alias("sizes"), F.flatten("m.grams").alias("grams"))
     pairs = blocks.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")).select(

@@ -62,6 +62,16 @@ def test_links_match_all_pairs(spark, texts, block, monkeypatch):
         assert {r["doc_id"]: r["n_links"] for r in join_similar(docs).collect()} == {i: want[t or ""] for i, t in enumerate(texts)}
 
 
+def test_a_long_text_does_not_split_other_classes(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_GRAMS", 1000)
+    classes = spark.createDataFrame([(i, 0, 20) for i in range(20)] + [(i, 1, 2) for i in (20, 21)], "id long, class long, texts long")
+    sets = spark.createDataFrame([(i, list(range(10 if i < 20 else 900))) for i in range(22)], "id long, grams array<bigint>")
+    dealt = near_duplicates._deal(classes, sets).groupBy("class").agg({"blocks": "max"}).collect()
+    assert {r["class"]: r["max(blocks)"] for r in dealt} == {0: 1, 1: 2}
+    links = {r["id"]: r["links"] for r in near_duplicates.count_links(classes, sets).collect()}
+    assert links == {i: 19 if i < 20 else 1 for i in range(22)}
+
+
 def test_one_of_each_class_stays(spark, texts):
     rows = [(i, t, "x") for i, t in enumerate(texts)] + [(0, texts[0], "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, print string")
