@@ -59,13 +59,15 @@ def cascade_delete(parent: DataFrame, parent_key: str, condition: Column,
     return CascadeResult(Edit(kept_parent, doomed_rows, doomed_rows.limit(0)), kept, gone)
 
 
-def clone_rows(table: DataFrame, condition: Column, key: str, source_col: str = "source_key") -> Edit:
+def clone_rows(table: DataFrame, condition: Column, key: str, source_col: str = "source_key",
+               keys: DataFrame | None = None) -> Edit:
     """Copy matching rows under fresh keys ``key + span`` where ``span = max(key) - min(key) + 1``.
 
-    No clone can collide with an existing key. The span is one scalar
+    The span is that of ``keys`` if given (a table with at least the keys of this one), so that keys deleted before
+    aren't used again. No clone can collide with an existing key. The span is one scalar
     aggregate computed first; the clones are then a map-only projection.
     """
-    row = table.agg((F.max(key) - F.min(key) + 1).alias("span")).first()
+    row = (table if keys is None else keys).agg((F.max(key) - F.min(key) + 1).alias("span")).first()
     span = row["span"] if row and row["span"] is not None else 0
     matched = table.filter(F.coalesce(condition, F.lit(False)))
     clones = matched.select((F.col(key) + F.lit(span)).alias(key), F.col(key).alias(source_col),

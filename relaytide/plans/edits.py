@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaytide.operators import edits as ed
+from relaytide.operators.apply import apply_changes
+from relaytide.operators.capture import capture_assigned_updates, capture_deletes, capture_inserts
+from relaytide.operators.routing import join_control_table
 from relaytide.operators.verify import union_all
 from relaytide.sources import storage
-from relaytide.sources.tables import output_dir, read_table
-from relaytide.spec import INVOICES
+from relaytide.sources.tables import SCHEMAS, output_dir, read_table
+from relaytide.spec import INVOICES, PUB, SEQ, conform_changes, table_spec
 
 EDIT_STAMP = "2026-01-02 00:00:00"
 
@@ -60,3 +63,29 @@ def clone_rows(spark: SparkSession, root: str) -> DataFrame:
     res = ed.clone_rows(invoices, F.col("delivery_method_id") == 3, "invoice_id", "source_invoice_id")
     storage.write_once(res.table, f"{out}/invoices")
     return res.after.select("invoice_id", "source_invoice_id", *INVOICES.values)
+
+
+def carry_edits_to_replicas(spark: SparkSession, root: str) -> DataFrame:
+    """Three edits of the publisher's invoices, carried to every node; one row per node and invoice that it then holds.
+
+    The edits move the date of invoices with chilled items by a day, delete credit notes, and copy invoices with
+    ``delivery_method_id = 3`` under fresh keys. Each is captured as one statement. The nodes apply them in order, so
+    drift and rows of their own stay as they are. The publisher's edited table is the node ``publisher``.
+    """
+    path = storage.version_path(output_dir(spark, "carry_edits_to_replicas", root, "invoices", "replica_invoices"), 1)
+    if not storage.is_committed(spark, path):
+        original = read_table(spark, root, "invoices")
+        chilled, later = F.col("total_chiller_items") > 0, {"invoice_date": F.date_add("invoice_date", 1)}
+        moved = ed.update_where(original, chilled, later).table
+        left = moved.filter(~F.coalesce("is_credit_note", F.lit(False)))
+        copied = ed.clone_rows(left, F.col("delivery_method_id") == 3, "invoice_id", keys=original).table
+        statements = [capture_assigned_updates(original, chilled, later, INVOICES), capture_deletes(moved, left, INVOICES),
+                      capture_inserts(left, copied, INVOICES)]
+        changes = union_all([conform_changes(rows, INVOICES).withColumns({PUB: F.lit("publisher"), SEQ: F.lit(number).cast("long")})
+                             for number, rows in enumerate(statements)])
+        replicas = read_table(spark, root, "replica_invoices")
+        nodes = replicas.select("node", F.lit("publisher").alias(PUB)).dropDuplicates()
+        spec = table_spec(INVOICES.name, SCHEMAS["replica_invoices"], ["node", "invoice_id"])
+        carried = apply_changes(replicas, join_control_table(changes, nodes, [PUB]), spec)
+        storage.write_once(carried.unionByName(copied.withColumn("node", F.lit("publisher"))), path)
+    return spark.read.schema(SCHEMAS["replica_invoices"]).parquet(path)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaytide.operators import history as hist
+from relaytide.operators.conflicts import overruled_values
 from relaytide.operators.graph import follow_links
-from relaytide.plans.replication import valid_log
+from relaytide.plans.replication import SHARED_ORDERS, valid_log
 from relaytide.plans.skew import HOT_KEY_LIMIT, HOT_KEY_MIN_ROWS, hot_keys, join_splitting_hot_keys
 from relaytide.sources.tables import read_table
 from relaytide.spec import INVOICES
@@ -32,6 +33,11 @@ def audit_value_changes(spark: SparkSession, root: str) -> DataFrame:
     return hist.value_changes(read_table(spark, root, "invoices"), valid_log(spark, root), INVOICES)
 
 
+def find_overruled_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Values of ``orders`` that stem from an older change than the latest one committed, with both changes."""
+    return overruled_values(read_table(spark, root, "orders"), valid_log(spark, root, "orders_log", SHARED_ORDERS), SHARED_ORDERS)
+
+
 def noop_updates(spark: SparkSession, root: str) -> DataFrame:
     """Per column: applied update assignments and those that left the value unchanged."""
     return hist.noop_assignments(read_table(spark, root, "invoices"), valid_log(spark, root), INVOICES)

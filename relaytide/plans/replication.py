@@ -20,6 +20,8 @@ from relaytide.sources.deadletter import change_dead_letters, message_summary, r
 from relaytide.sources.tables import SCHEMAS, output_dir, read_table
 from relaytide.spec import DELETE, INSERT, INVOICES, OP, SALES_ORDERS, SEQ, SUPPORTED_VERSIONS, UPDATE, TableSpec, table_spec
 
+SHARED_ORDERS = table_spec("orders", SCHEMAS["orders"], ["o_orderkey"])
+
 
 def replicate(spark: SparkSession, base: DataFrame, log: DataFrame, spec: TableSpec, out: str,
               batch: int = 0, versions: tuple[int, ...] = SUPPORTED_VERSIONS) -> tuple[DataFrame, DataFrame]:
@@ -67,8 +69,7 @@ def replicate_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def replicate_shared_orders(spark: SparkSession, root: str) -> DataFrame:
     """Replica of ``orders``, which two publishers change; their statements apply in one order, ``_seq`` then ``_pub``."""
-    spec = table_spec("orders", SCHEMAS["orders"], ["o_orderkey"])
-    return _replicate_job(spark, root, "orders", "orders_log", spec, "replicate_shared_orders")
+    return _replicate_job(spark, root, "orders", "orders_log", SHARED_ORDERS, "replicate_shared_orders")
 
 
 def refresh_sales_report(spark: SparkSession, root: str) -> DataFrame:
