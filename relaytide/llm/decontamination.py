@@ -34,20 +34,33 @@ def suffix_array(ids: np.ndarray) -> np.ndarray:
             return order
 
 
-class BenchmarkSuffixes:
-    """The windows at the start of every suffix of a block of benchmark items."""
+class BenchmarkWindows:
+    """All windows of a block of benchmark items, to be looked up in the suffix array of a shard of documents."""
 
     def __init__(self, items: list[tuple[str, str]]):
         self.ids: dict[bytes, int] = {}
-        by_text: dict[tuple[int, ...], list[str]] = defaultdict(list)
+        by_text: dict[bytes, list[str]] = defaultdict(list)
         for item, text in items:
-            if found := tuple(self.ids.setdefault(w, len(self.ids) + 1) for w in words(text)):
-                by_text[found].append(item)
-        self.texts = list(by_text.items())
-        self.shortest = min((min(len(t), WINDOW) for t in by_text), default=0)
+            if found := [self.ids.setdefault(w, len(self.ids) + 1) for w in words(text)]:
+                by_text[np.array(found, ">u4").tobytes()].append(item)
+        self.names = list(by_text.values())
+        self.flat = np.frombuffer(b"".join(by_text), ">u4")
+        lengths = np.array([len(t) // 4 for t in by_text], np.int64)
+        sizes = np.minimum(lengths, WINDOW)
+        self.shortest = int(sizes.min(initial=WINDOW)) if len(sizes) else 0
+        # Every window: its item, its first word in the joined texts and its number of words.
+        n = lengths - sizes + 1
+        self.owner = np.repeat(np.arange(len(n), dtype=np.int32), n)
+        first = np.repeat(np.cumsum(lengths) - lengths - np.cumsum(n) + n, n)
+        self.first = (first + np.arange(n.sum())).astype(np.int32)
+        self.size = sizes.astype(np.int32)[self.owner]
         # Only pairs of words that some item has can lie inside an occurrence.
-        pairs = {(a << 32) | b for t in by_text for a, b in zip(t, t[1:])}
-        self.pairs = np.array(sorted(pairs), np.int64)
+        pairs = (self.flat[:-1].astype(np.int64) << 32) | self.flat[1:]
+        inside = np.ones(len(pairs), bool)
+        inside[np.cumsum(lengths)[:-1] - 1] = False
+        self.pairs, slots = np.unique(pairs[inside], return_inverse=True)
+        self.pair_at = np.full(len(pairs), len(self.pairs), np.int32)
+        self.pair_at[inside] = slots
 
     def encode(self, text: str | None) -> np.ndarray:
         """A text as word numbers; 0 stands for words that no item has, and for the end."""
@@ -72,23 +85,24 @@ class BenchmarkSuffixes:
         order = suffix_array(text).tolist()
         raw = text.astype(">u4").tobytes()
         runs: dict[int, int] = {}
-        ranges: dict[tuple[int, ...], list[int]] = {}
-        for found, names in self.texts:
-            size, before = min(WINDOW, len(found)), {}
-            for at in range(len(found) - size + 1):
-                window = found[at:at + size]
-                if window not in ranges:
-                    key = np.array(window, ">u4").tobytes()
-
-                    def head(p: int, n: int = len(key)) -> bytes:
-                        return raw[4 * p:4 * p + n]
-                    ranges[window] = order[bisect_left(order, key, key=head):bisect_right(order, key, key=head)]
-                # A match that began at the word before goes on here.
-                before = {p: before.get(p - 1, size - 1) + 1 for p in ranges[window]}
-                for p, length in before.items():
-                    first = int(place[p]) + size - length
-                    runs[first] = max(runs.get(first, 0), length)
-                    items[int(np.searchsorted(ends, first, side="right"))].update(names)
+        ranges: dict[bytes, list[int]] = {}
+        before: dict[int, int] = {}
+        last = -1
+        for window in self._possible(text).tolist():
+            owner, at, size = int(self.owner[window]), int(self.first[window]), int(self.size[window])
+            key = self.flat[at:at + size].tobytes()
+            if key not in ranges:
+                def head(p: int, n: int = len(key)) -> bytes:
+                    return raw[4 * p:4 * p + n]
+                ranges[key] = order[bisect_left(order, key, key=head):bisect_right(order, key, key=head)]
+            # A match that began at the word before goes on here.
+            if window != last + 1 or owner != self.owner[last]:
+                before = {}
+            before, last = {p: before.get(p - 1, size - 1) + 1 for p in ranges[key]}, window
+            for p, length in before.items():
+                first = int(place[p]) + size - length
+                runs[first] = max(runs.get(first, 0), length)
+                items[int(np.searchsorted(ends, first, side="right"))].update(self.names[owner])
         for first, length in sorted(runs.items()):
             doc = int(np.searchsorted(ends, first, side="right"))
             start = first - int(ends[doc] - sizes[doc])
@@ -99,18 +113,29 @@ class BenchmarkSuffixes:
                 spans[doc].append((start, start + length))
         return spans, items, longest
 
+    def _slots(self, pair: np.ndarray) -> np.ndarray:
+        """The number of each pair of words, or that after the last for pairs that no item has."""
+        slot = np.searchsorted(self.pairs, pair)
+        known = slot < len(self.pairs)
+        known[known] = self.pairs[slot[known]] == pair[known]
+        return np.where(known, slot, len(self.pairs))
+
+    def _possible(self, text: np.ndarray) -> np.ndarray:
+        """The windows whose words and pairs of neighbours all occur in the text: few, however large the benchmark."""
+        word, pair = np.zeros(len(self.ids) + 1, bool), np.zeros(len(self.pairs) + 1, bool)
+        word[text] = True
+        pair[self._slots((text[:-1] << 32) | text[1:])] = True
+        pair[-1] = False
+        missing = np.concatenate([[0], np.cumsum(~pair[self.pair_at])])
+        return np.flatnonzero((missing[self.first + self.size - 1] == missing[self.first]) & word[self.flat[self.first]])
+
     def _runs(self, ids: np.ndarray) -> np.ndarray:
         """Positions in runs of known words, with known neighbours, that are long enough for a window."""
         if not self.shortest:
             return np.empty(0, np.int64)
         inside = (ids[:-1] > 0) & (ids[1:] > 0)
         at = np.flatnonzero(inside)
-        pair = (ids[at] << 32) | ids[at + 1]
-        if len(self.pairs):
-            slot = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-            inside[at] = self.pairs[slot] == pair
-        else:
-            inside[:] = False
+        inside[at] = self._slots((ids[at] << 32) | ids[at + 1]) < len(self.pairs)
         joined = np.concatenate([[False], inside, [False]])
         starts = np.flatnonzero((ids > 0) & ~joined[:-1])
         stops = np.flatnonzero((ids > 0) & ~joined[1:]) + 1
@@ -163,7 +188,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", it
     """
     name = fresh(docs, "overlap")
     for block in _blocks(benchmark, item, item_text):
-        tests = docs.sparkSession.sparkContext.broadcast(BenchmarkSuffixes(block))
+        tests = docs.sparkSession.sparkContext.broadcast(BenchmarkWindows(block))
         found = F.pandas_udf(_searcher(tests), RESULT)(F.col(text))
         if name not in docs.columns:
             docs = docs.withColumn(name, found)
