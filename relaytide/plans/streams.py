@@ -14,10 +14,10 @@ from relaytide.spec import INVOICES, SALES_ORDERS
 from relaytide.streaming import queue, replicate, volume
 
 
-def table_stream(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
-    """One table of a data folder as a file stream (new files in the folder become new micro-batches)."""
-    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
-            .option("pathGlobFilter", f"{name}.parquet").parquet(root))
+def table_stream(spark: SparkSession, root: str, name: str, max_bytes: int = 1 << 30) -> DataFrame:
+    """One table of a data folder, a file or a folder of files, as a stream of micro-batches of about ``max_bytes``."""
+    # A stream takes a plain path for a folder; a pattern, here one that only this name matches, may be either.
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes).parquet(f"{root.rstrip('/')}/{name}.[p]arquet")
 
 
 def _replicate(spark: SparkSession, root: str, snapshot_name: str, log_name: str, spec, job: str) -> DataFrame:

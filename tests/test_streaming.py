@@ -122,3 +122,12 @@ def test_in_order_batches_apply_incrementally(spark, small):
     streamed = replicate.current_replica(spark, out, snapshot, INVOICES)
     batch = replication.replicate_invoices(spark, small)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_tables_of_several_files_are_streamed_whole(spark, small):
+    folder = tempfile.mkdtemp(prefix="relaytide-parted-")
+    for name in ("invoices", "invoice_changes"):
+        read_table(spark, small, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (streams.change_volume_by_hour, streams.replicate_invoices_stream):
+        whole = job(spark, small)
+        assert whole.count() and whole.exceptAll(job(spark, folder)).isEmpty() and job(spark, folder).exceptAll(whole).isEmpty()
