@@ -26,6 +26,7 @@ from relaytide.spec import OP, OPERATIONS, PUB, SEQ, SUPPORTED_VERSIONS, UPDATED
 
 REASONS = ("unsupported_version", "unknown_operation", "null_key", "too_long", "duplicate_key")
 MESSAGE = (PUB, SEQ)
+BROADCAST_MESSAGES = 1_000_000  # up to so many rejected messages go to every task, so that the log stays where it is
 
 
 def _any(cols: list[Column]) -> Column:
@@ -57,7 +58,7 @@ def message_verdicts(changes: DataFrame, spec: TableSpec, message: tuple[str, ..
     from relaytide.operators.verify import row_fingerprint
     changes = conform_changes(changes, spec)
     faults = row_faults(spec, versions)
-    flagged = changes.select(*message, *spec.key, row_fingerprint(changes.columns).alias("__rt_fp"),
+    flagged = changes.select(*message, *spec.key, F.unhex(row_fingerprint(changes.columns)).alias("__rt_fp"),
                              *[c.alias(n) for n, c in faults.items()]).dropDuplicates()
     per_key = flagged.groupBy(*message, *spec.key).agg(
         F.count(F.lit(1)).alias("n"), *[F.bool_or(n).alias(n) for n in faults])
@@ -72,6 +73,23 @@ def message_verdicts(changes: DataFrame, spec: TableSpec, message: tuple[str, ..
                           reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
+def rejections(verdicts: DataFrame) -> DataFrame:
+    """The verdicts on invalid messages, computed once; joins with the log don't shuffle it unless they are very many."""
+    rejected = verdicts.filter(~F.col("accepted")).checkpoint()
+    return F.broadcast(rejected) if rejected.count() <= BROADCAST_MESSAGES else rejected
+
+
+def valid_changes(changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows of valid messages as they came, repeats included (applying a change again alters nothing)."""
+    return _without(changes, rejections(message_verdicts(changes, spec)), MESSAGE)
+
+
+def _without(changes: DataFrame, rejected: DataFrame, message: tuple[str, ...]) -> DataFrame:
+    bad = rejected.select(*[F.col(c).alias(f"__rt_bad{c}") for c in message])
+    # A message without a publisher is a message too, so nulls match.
+    return changes.join(bad, reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__rt_bad{c}")) for c in message]), "left_anti")
+
+
 def split_messages(changes: DataFrame, spec: TableSpec, message: tuple[str, ...] = MESSAGE,
                    versions: tuple[int, ...] = SUPPORTED_VERSIONS) -> tuple[DataFrame, DataFrame]:
     """(accepted distinct change rows, verdicts). Every input message is in the verdicts exactly once.
@@ -81,8 +99,4 @@ def split_messages(changes: DataFrame, spec: TableSpec, message: tuple[str, ...]
     broadcasts when the rejected set is small (the usual case).
     """
     verdicts = message_verdicts(changes, spec, message, versions)
-    rejected = verdicts.filter(~F.col("accepted")).select(*[F.col(c).alias(f"__rt_bad{c}") for c in message])
-    # A message without a publisher is a message too, so nulls match.
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__rt_bad{c}")) for c in message])
-    accepted = changes.dropDuplicates().join(rejected, same, "left_anti")
-    return accepted, verdicts
+    return _without(changes.dropDuplicates(), verdicts.filter(~F.col("accepted")), message), verdicts

@@ -1,7 +1,7 @@
 """Plan shape: no nested-loop or cartesian joins in the heavy jobs, and scans read only what they need."""
 
 from relaytide.operators.apply import apply_changes
-from relaytide.operators.validate import split_messages
+from relaytide.operators.validate import split_messages, valid_changes
 from relaytide.plans import checks, distribution
 from relaytide.sources.tables import read_table
 from relaytide.spec import INVOICES
@@ -22,3 +22,12 @@ def test_apply_and_fan_out_use_equi_joins(spark, small):
 def test_orphan_scan_is_pruned(spark, small):
     plan = _plan(checks.find_invoice_orphans(spark, small))
     assert "ReadSchema: struct<invoice_line_id:bigint,invoice_id:bigint>" in plan
+
+
+def test_leaving_out_invalid_messages_does_not_shuffle_the_log(spark, small):
+    log = read_table(spark, small, "invoice_changes")
+    valid = valid_changes(log, INVOICES)
+    plan = valid._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    accepted, _ = split_messages(log, INVOICES)
+    assert valid.dropDuplicates().count() == accepted.count() > 0
