@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from relaytide.operators.capture import AFTER, BEFORE, marked
 from relaytide.plans.skew import HOT_KEY_LIMIT, HOT_KEY_MIN_ROWS, hot_keys, join_splitting_hot_keys
 from relaytide.spec import DELETE, INSERT, OP, PUB, SEQ, UPDATE, UPDATED, TableSpec, conform_changes
 
@@ -56,10 +57,13 @@ def fold_changes(changes: DataFrame, spec: TableSpec, previous: DataFrame | None
     """
     key, vals = list(spec.key), spec.values
     log = conform_changes(changes, spec).select(*key, OP, UPDATED, order_token().alias(_O), *vals)
+    # The sum sorts the log's rows before they are combined, so they hold only what updates assign.
+    is_update = F.col(OP) == UPDATE
+    narrow = log.select(*key, OP, F.when(is_update, F.col(UPDATED)).alias(UPDATED), _O, *[F.when(is_update, F.col(c)).alias(c) for c in vals])
     latest = {_LAST_D: F.when(F.col(OP) == DELETE, F.col(_O)), _LAST_I: F.when(F.col(OP) == INSERT, F.col(_O)), **{
         _upd(c): F.when((F.col(OP) == UPDATE) & F.array_contains(UPDATED, c), F.struct(F.col(_O).alias("o"), F.col(c).alias("v")))
         for c in vals}}
-    summary = log.groupBy(*key).agg(F.count(F.lit(1)).alias(_N), *[F.max(change).alias(name) for name, change in latest.items()])
+    summary = narrow.groupBy(*key).agg(F.count(F.lit(1)).alias(_N), *[F.max(change).alias(name) for name, change in latest.items()])
     inserts = log.filter(F.col(OP) == INSERT).select(*key, F.struct(_O, *vals).alias(_BORN))
     if previous is not None:
         summary = summary.unionByName(previous.select(*summary.columns)).groupBy(*key).agg(
@@ -94,6 +98,17 @@ def materialise(replica: DataFrame, folded: DataFrame, spec: TableSpec) -> DataF
     return old.select(*spec.columns).unionByName(new.select(*spec.columns))
 
 
+def touched_images(replica: DataFrame, folded: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each changed key's row before and after the changes that :func:`fold_changes` summed up, from one join."""
+    old, born = F.col(BEFORE), F.col(_BORN)
+    stays = old.isNotNull() & F.col(_LAST_D).isNull()
+    start = F.when(stays, _before_everything()).otherwise(born[_O])
+    row = F.struct(F.lit(True).alias("present"), *[F.when(F.col(_upd(c))["o"] > start, F.col(_upd(c))["v"]).when(stays, old[c]).otherwise(
+        born[c]).alias(c) for c in spec.values])
+    both = folded.join(marked(replica, spec, BEFORE), list(spec.key), "left")
+    return both.select(*spec.key, BEFORE, F.when(stays | born.isNotNull(), row).alias(AFTER))
+
+
 def apply_changes(replica: DataFrame, changes: DataFrame, spec: TableSpec,
                   hot_key_limit: int = HOT_KEY_LIMIT, hot_key_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
     """The replica after applying ``changes`` (valid, distinct change rows) in ``(_seq, _pub)`` order.

@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 
 from relaytide.spec import DELETE, INSERT, OP, UPDATE, UPDATED, TableSpec
 
-_B, _A = "__rt_b", "__rt_a"
+BEFORE, AFTER = _B, _A = "__rt_b", "__rt_a"  # a key's row in either image, null where it has none
 
 
-def _marked(df: DataFrame, spec: TableSpec, mark: str) -> DataFrame:
+def marked(df: DataFrame, spec: TableSpec, mark: str) -> DataFrame:
     return df.select(*spec.key, F.struct(F.lit(True).alias("present"), *spec.values).alias(mark))
 
 
 def _joined(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
-    return _marked(before, spec, _B).join(_marked(after, spec, _A), list(spec.key), "full_outer")
+    return marked(before, spec, _B).join(marked(after, spec, _A), list(spec.key), "full_outer")
 
 
 def _names(cols: list[tuple[str, Column]]) -> Column:
@@ -49,7 +49,12 @@ def _keys_only(spec: TableSpec) -> TableSpec:
 
 def diff_images(before: DataFrame, after: DataFrame, spec: TableSpec, ops: tuple[str, ...] = (INSERT, UPDATE, DELETE)) -> DataFrame:
     """Change rows (key, ``_op``, ``_updated``, value columns) that turn ``before`` into ``after``."""
-    j = _joined(before, after, spec)
+    return diff_rows(_joined(before, after, spec), spec, ops)
+
+
+def diff_rows(j: DataFrame, spec: TableSpec, ops: tuple[str, ...] = (INSERT, UPDATE, DELETE)) -> DataFrame:
+    """The same for images that were brought together by key (columns ``BEFORE`` and ``AFTER``)."""
+    j = j.filter(F.col(_B).isNotNull() | F.col(_A).isNotNull())
     b, a = F.col(_B), F.col(_A)
     differs = [(c, ~b[c].eqNullSafe(a[c])) for c in spec.values]
     changed = _names(differs)

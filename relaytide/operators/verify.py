@@ -20,15 +20,20 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def row_fingerprint(columns: list[str]) -> Column:
-    """A 256-bit digest of a whole row; nulls, empty strings and blanks all hash differently.
+def row_text(columns: list[str]) -> Column:
+    """A whole row as text; nulls, empty strings and blanks all read differently.
 
     Each value is rendered exactly (timestamps to the microsecond) and the
     rendering keeps null fields, so ``(NULL, 'a')`` and ``('a', NULL)`` differ.
     """
     opts = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
             "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), opts), 256)
+    return F.to_json(F.struct(*[F.col(c) for c in columns]), opts)
+
+
+def row_fingerprint(columns: list[str]) -> Column:
+    """A 256-bit digest of a whole row (see :func:`row_text`)."""
+    return F.sha2(row_text(columns), 256)
 
 
 def distinct_rows(df: DataFrame, keep: list[str]) -> DataFrame:
