@@ -2,7 +2,7 @@
 
 Presence before each change follows from running maxima: a key is present
 when the latest insert seen so far comes after the latest delete (the replica
-row counts as an insert before everything). From that, each change is known
+row counts as an insert before everything). Repeated rows count once. From that, each change is known
 to be applied or a no-op, and every column's value after a change is the
 latest applied assignment of it.
 
@@ -19,7 +19,7 @@ of the log.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,9 +35,11 @@ SEGMENT_ROWS = 1_000_000
 def _events(replica: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
     key, vals = list(spec.key), spec.values
     base = replica.select(*key, F.lit(INSERT).alias(OP), F.lit(None).cast("long").alias(SEQ),
-                          F.array(*[F.lit(c) for c in vals]).cast("array<string>").alias(UPDATED),
+                          F.lit(None).cast("array<string>").alias(UPDATED),
                           _before_everything().alias(_O), *vals)
-    log = conform_changes(changes, spec).select(*key, OP, F.col(SEQ).cast("long").alias(SEQ), UPDATED,
+    log = conform_changes(changes, spec).select(*key, OP, F.col(SEQ).cast("long").alias(SEQ),
+                                                # Only updates need the names: an insert assigns every column.
+                                                F.when(F.col(OP) == UPDATE, F.col(UPDATED)).alias(UPDATED),
                                                 order_token().alias(_O), *vals)
     return base.unionByName(log)
 
@@ -52,7 +54,7 @@ def _segmented(ev: DataFrame, key: list[str], segment_rows: int, hot_limit: int)
     hot = counts.orderBy(F.col("n").desc()).limit(hot_limit).select(*key).checkpoint()
     if hot.isEmpty():
         return ev.withColumn(_SEG, F.lit(0).cast("long")), False
-    numbered = position_in_group(ev.join(F.broadcast(hot), key, "left_semi"), key, [_O], name=_SEG)
+    numbered = position_in_group(ev.join(F.broadcast(hot), key, "left_semi").dropDuplicates([*key, _O]), key, [_O], name=_SEG)
     cut = numbered.withColumn(_SEG, F.floor(F.col(_SEG) / segment_rows))
     return ev.join(F.broadcast(hot), key, "left_anti").withColumn(_SEG, F.lit(0).cast("long")).unionByName(cut), True
 
@@ -66,6 +68,12 @@ def _last(c: str) -> str:
     return f"__rt_last_{c}"
 
 
+def _latest(c: str, rows: WindowSpec) -> Column:
+    """The value last assigned to a column within a frame in apply order, or else in an earlier segment."""
+    here = F.max(F.when(_assigns(c), F.struct(F.col(_O).alias("o"), F.col(c).alias("v")))).over(rows)
+    return F.greatest(F.col(_last(c)), here)["v"]
+
+
 def applied_events(replica: DataFrame, changes: DataFrame, spec: TableSpec, segment_rows: int = SEGMENT_ROWS,
                    hot_limit: int = HOT_KEY_LIMIT) -> DataFrame:
     """Every event (replica rows first) with ``applied`` and, carried in from earlier segments of its key:
@@ -91,6 +99,8 @@ def applied_events(replica: DataFrame, changes: DataFrame, spec: TableSpec, segm
     prev_d = F.greatest(F.col("cd"), F.max(F.when(F.col(OP) == DELETE, F.col(_O))).over(before))
     present = prev_i.isNotNull() & (prev_d.isNull() | (prev_i > prev_d))
     applied = ((F.col(OP) == INSERT) & ~present) | (F.col(OP).isin(UPDATE, DELETE) & present)
+    # A valid message holds one row for a key, so rows of a key at the same place in the order are repeats.
+    applied = applied & ~F.lag(_O).over(inside).eqNullSafe(F.col(_O))
     ev = ev.withColumn("applied", applied).filter("applied").drop("ci", "cd")
 
     if not cut:
@@ -121,14 +131,10 @@ def versions(replica: DataFrame, changes: DataFrame, spec: TableSpec, segment_ro
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     starts = F.col(OP) != DELETE
 
-    def value(c: str) -> Column:
-        here = F.max(F.when(_assigns(c), F.struct(F.col(_O).alias("o"), F.col(c).alias("v")))).over(upto)
-        return F.greatest(F.col(_last(c)), here)["v"].alias(c)
-
     out = ev.select(*key, SEQ, starts.alias("__rt_start"),
                     (F.col("starts_before") + F.sum(starts.cast("int")).over(upto)).alias("version"),
                     F.coalesce(F.lead(SEQ).over(w), F.col("next_after")).alias("valid_to_seq"),
-                    *[value(c) for c in vals])
+                    *[_latest(c, upto).alias(c) for c in vals])
     return out.filter("__rt_start").select(
         *key, F.col("version").cast("int"), F.col(SEQ).alias("valid_from_seq"), "valid_to_seq",
         F.col("valid_to_seq").isNull().alias("is_current"), *vals)
@@ -136,9 +142,7 @@ def versions(replica: DataFrame, changes: DataFrame, spec: TableSpec, segment_ro
 
 def _value_before(c: str, key: list[str]) -> Column:
     """A column's value just before each applied event."""
-    before = Window.partitionBy(*key, _SEG).orderBy(_O).rowsBetween(Window.unboundedPreceding, -1)
-    here = F.max(F.when(_assigns(c), F.struct(F.col(_O).alias("o"), F.col(c).alias("v")))).over(before)
-    return F.greatest(F.col(_last(c)), here)["v"]
+    return _latest(c, Window.partitionBy(*key, _SEG).orderBy(_O).rowsBetween(Window.unboundedPreceding, -1))
 
 
 def value_changes(replica: DataFrame, changes: DataFrame, spec: TableSpec, segment_rows: int = SEGMENT_ROWS,
