@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relaytide.operators.apply import fold_changes, materialise, reopened_keys
-from relaytide.operators.validate import split_messages
+from relaytide.operators.validate import rejected_messages, rejections
 from relaytide.sources import storage
 from relaytide.sources.deadletter import DEAD_LETTER_SCHEMA, change_dead_letters, message_summary
 from relaytide.spec import PUB, SEQ, TableSpec
@@ -101,15 +101,15 @@ def _apply_batch(spark: SparkSession, spec: TableSpec, out: str, batch: DataFram
         same = log.filter((F.col(BATCH) < batch_id) & F.col(PART).isin(_folders(rows, folder))).drop(BATCH, PART)
         earlier = same.join(rows.select(PUB, SEQ).dropDuplicates(), [PUB, SEQ], "left_semi")
     messages = rows if earlier is None else rows.unionByName(earlier)
-    _, verdicts = split_messages(messages, spec)
-    verdicts = verdicts.filter(~F.col("accepted")).checkpoint()
+    verdicts = rejections(rejected_messages(messages, spec).checkpoint())
     rejected = verdicts.select(PUB, SEQ)
-    dead = change_dead_letters(messages.dropDuplicates().join(rejected, [PUB, SEQ], "left_semi"), verdicts, batch_id)
+    dead = change_dead_letters(messages.join(rejected, [PUB, SEQ], "left_semi").dropDuplicates(), verdicts, batch_id)
     (dead.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(f"{out}/dead_letters"))
     revoked = None if earlier is None else earlier.join(rejected, [PUB, SEQ], "left_semi").select(*key).dropna()
     excluded = _dead_letters(spark, out).select(PUB, SEQ).dropDuplicates()
-    advance(spark, spec, out, rows.dropDuplicates().join(rejected, [PUB, SEQ], "left_anti"), batch_id, revoked,
+    # Repeated rows may stay: applying a change again alters nothing.
+    advance(spark, spec, out, rows.join(rejected, [PUB, SEQ], "left_anti"), batch_id, revoked,
             lambda history: history.join(excluded, [PUB, SEQ], "left_anti"))
 
 
