@@ -15,14 +15,14 @@ log. :func:`materialise` then takes each row of the replica as an insert before
 everything: it survives without a delete, else the ``born`` row does, and each
 column holds its latest update if that comes after the survivor's insert.
 
-The latest delete and updates are plain aggregates (combined map-side, safe for
-hot keys); only ``born`` needs the latest delete of its key, which is joined in
-with the hot keys split off (see ``plans.skew``).
+The changes of a key are brought together once and summed up there. Hot keys are
+split off (see ``plans.skew``): their latest delete and updates are plain aggregates,
+combined map-side, and only ``born`` needs a join with the latest delete of its key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,7 +32,9 @@ from relaytide.spec import DELETE, INSERT, OP, PUB, SEQ, UPDATE, UPDATED, TableS
 
 # Reserved helper names; withColumn would silently replace a data column of the same name.
 _O, _N, _LAST_D, _LAST_I, _BORN = "__rt_o", "__rt_n", "__rt_last_d", "__rt_last_i", "__rt_born"
+_D, _PRESENT = "__rt_d", "__rt_present"
 _MIN_SEQ = -(2 ** 63)
+ROWS_PER_TASK = 250_000  # changes that one task sorts by key
 
 
 def _upd(c: str) -> str:
@@ -55,14 +57,48 @@ def fold_changes(changes: DataFrame, spec: TableSpec, previous: DataFrame | None
     Repeated changes count once. Where a key's new latest delete falls between inserts of earlier parts
     (see :func:`reopened_keys`), the earliest insert after it is unknown here.
     """
-    key, vals = list(spec.key), spec.values
-    log = conform_changes(changes, spec).select(*key, OP, UPDATED, order_token().alias(_O), *vals)
+    key = list(spec.key)
+    log = conform_changes(changes, spec).select(*key, OP, UPDATED, order_token().alias(_O), *spec.values)
+    if previous is not None:
+        return _combined(log, spec, previous, hot_key_limit, hot_key_min_rows)
+    counts = log.groupBy(*key).agg(F.count(F.lit(1)).alias(_N))
+    rows, most = counts.agg(F.sum(_N), F.max(_N)).first()
+    parts = (rows or 0) // ROWS_PER_TASK + 1
+    if hot_key_limit < 1 or (most or 0) < hot_key_min_rows:
+        return _gathered(log, spec, parts)
+    hot = F.broadcast(log.sparkSession.createDataFrame(
+        hot_keys(counts, key, _N, hot_key_limit, hot_key_min_rows).collect(), log.select(*key).schema))
+    return _gathered(log.join(hot, key, "left_anti"), spec, parts).unionByName(
+        _combined(log.join(hot, key, "left_semi"), spec, None, hot_key_limit, hot_key_min_rows))
+
+
+def _latest(spec: TableSpec) -> dict[str, F.Column]:
+    """What a change may be the latest of: a delete, an insert and an update of each column."""
+    return {_LAST_D: F.when(F.col(OP) == DELETE, F.col(_O)), _LAST_I: F.when(F.col(OP) == INSERT, F.col(_O)), **{
+        _upd(c): F.when((F.col(OP) == UPDATE) & F.array_contains(UPDATED, c), F.struct(F.col(_O).alias("o"), F.col(c).alias("v")))
+        for c in spec.values}}
+
+
+def _gathered(log: DataFrame, spec: TableSpec, parts: int) -> DataFrame:
+    """The sum of a log whose keys have few changes each: they meet as they are, in one shuffle and one sort.
+
+    A log that needs more than the session's shuffle partitions is dealt into ``parts``, each of which fits in memory.
+    """
+    key, latest = list(spec.key), _latest(spec)
+    last_delete = F.max(latest[_LAST_D]).over(Window.partitionBy(*key))
+    born = F.when((F.col(OP) == INSERT) & (F.col(_D).isNull() | (F.col(_O) > F.col(_D))), F.struct(_O, *spec.values))
+    if parts > int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        log = log.repartition(parts, *key)
+    return log.withColumn(UPDATED, F.when(F.col(OP) == UPDATE, F.col(UPDATED))).withColumn(_D, last_delete).groupBy(*key).agg(
+        F.count(F.lit(1)).alias(_N), *[F.max(change).alias(name) for name, change in latest.items()], F.min(born).alias(_BORN))
+
+
+def _combined(log: DataFrame, spec: TableSpec, previous: DataFrame | None, hot_key_limit: int, hot_key_min_rows: int) -> DataFrame:
+    """The same with each key's changes combined before the shuffle, for hot keys and for sums of earlier parts."""
+    key, vals, latest = list(spec.key), spec.values, _latest(spec)
     # The sum sorts the log's rows before they are combined, so they hold only what updates assign.
     is_update = F.col(OP) == UPDATE
     narrow = log.select(*key, OP, F.when(is_update, F.col(UPDATED)).alias(UPDATED), _O, *[F.when(is_update, F.col(c)).alias(c) for c in vals])
-    latest = {_LAST_D: F.when(F.col(OP) == DELETE, F.col(_O)), _LAST_I: F.when(F.col(OP) == INSERT, F.col(_O)), **{
-        _upd(c): F.when((F.col(OP) == UPDATE) & F.array_contains(UPDATED, c), F.struct(F.col(_O).alias("o"), F.col(c).alias("v")))
-        for c in vals}}
     summary = narrow.groupBy(*key).agg(F.count(F.lit(1)).alias(_N), *[F.max(change).alias(name) for name, change in latest.items()])
     inserts = log.filter(F.col(OP) == INSERT).select(*key, F.struct(_O, *vals).alias(_BORN))
     if previous is not None:
@@ -86,16 +122,11 @@ def reopened_keys(changes: DataFrame, previous: DataFrame, spec: TableSpec) -> D
 
 def materialise(replica: DataFrame, folded: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows of ``replica``, one per key, after the changes that :func:`fold_changes` summed up."""
-    key, vals = list(spec.key), spec.values
-
-    def columns(start: F.Column, value) -> list[F.Column]:
-        return [*map(F.col, key), *[F.when(F.col(_upd(c))["o"] > start, F.col(_upd(c))["v"]).otherwise(value(c)).alias(c) for c in vals]]
-    stays = F.col(_LAST_D).isNull()
-    old = replica.select(*spec.columns).join(folded, key, "left").filter(stays | F.col(_BORN).isNotNull()).select(*columns(
-        F.when(stays, _before_everything()).otherwise(F.col(_BORN)[_O]), lambda c: F.when(stays, F.col(c)).otherwise(F.col(_BORN)[c])))
-    new = folded.filter(F.col(_BORN).isNotNull()).join(replica.select(*key), key, "left_anti").select(*columns(
-        F.col(_BORN)[_O], lambda c: F.col(_BORN)[c]))
-    return old.select(*spec.columns).unionByName(new.select(*spec.columns))
+    born, stays = F.col(_BORN), F.col(_PRESENT).isNotNull() & F.col(_LAST_D).isNull()
+    start = F.when(stays, _before_everything()).otherwise(born[_O])
+    both = replica.select(*spec.columns, F.lit(True).alias(_PRESENT)).join(folded, list(spec.key), "full_outer")
+    return both.filter(stays | born.isNotNull()).select(*spec.key, *[F.when(F.col(_upd(c))["o"] > start, F.col(_upd(c))["v"]).when(
+        stays, F.col(c)).otherwise(born[c]).alias(c) for c in spec.values]).select(*spec.columns)
 
 
 def touched_images(replica: DataFrame, folded: DataFrame, spec: TableSpec) -> DataFrame:
