@@ -72,6 +72,13 @@ def diff_rows(j: DataFrame, spec: TableSpec, ops: tuple[str, ...] = (INSERT, UPD
     return with_op.select(*spec.key, OP, updated.alias(UPDATED), *[value(c, cond) for c, cond in differs])
 
 
+def changed_rows(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
+    """The keys whose rows differ, with ``_op`` and the whole row after the change, null for a removed key."""
+    b, a = F.col(_B), F.col(_A)
+    op = F.when(b.isNull(), F.lit(INSERT)).when(a.isNull(), F.lit(DELETE)).otherwise(F.lit(UPDATE))
+    return _joined(before, after, spec).filter(~b.eqNullSafe(a)).select(*spec.key, op.alias(OP), *[a[c].alias(c) for c in spec.values])
+
+
 def capture_inserts(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
     """Insert rows for keys only in ``after``: an anti join, no value comparison needed."""
     all_names = F.array(*[F.lit(c) for c in spec.values]).cast("array<string>")
