@@ -22,7 +22,7 @@ combined map-side, and only ``born`` needs a join with the latest delete of its
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +34,7 @@ from relaytide.spec import DELETE, INSERT, OP, PUB, SEQ, UPDATE, UPDATED, TableS
 _O, _N, _LAST_D, _LAST_I, _BORN = "__rt_o", "__rt_n", "__rt_last_d", "__rt_last_i", "__rt_born"
 _D, _PRESENT = "__rt_d", "__rt_present"
 _MIN_SEQ = -(2 ** 63)
-ROWS_PER_TASK = 250_000  # changes that one task sorts by key
+ROWS_PER_TASK = 100_000  # changes that one task sorts by key
 
 
 def _upd(c: str) -> str:
@@ -63,13 +63,24 @@ def fold_changes(changes: DataFrame, spec: TableSpec, previous: DataFrame | None
         return _combined(log, spec, previous, hot_key_limit, hot_key_min_rows)
     counts = log.groupBy(*key).agg(F.count(F.lit(1)).alias(_N))
     rows, most = counts.agg(F.sum(_N), F.max(_N)).first()
-    parts = (rows or 0) // ROWS_PER_TASK + 1
+    parts = _parts(log.sparkSession, rows or 0)
     if hot_key_limit < 1 or (most or 0) < hot_key_min_rows:
         return _gathered(log, spec, parts)
     hot = F.broadcast(log.sparkSession.createDataFrame(
         hot_keys(counts, key, _N, hot_key_limit, hot_key_min_rows).collect(), log.select(*key).schema))
-    return _gathered(log.join(hot, key, "left_anti"), spec, parts).unionByName(
-        _combined(log.join(hot, key, "left_semi"), spec, None, hot_key_limit, hot_key_min_rows))
+    hottest = _combined(log.join(hot, key, "left_semi"), spec, None, hot_key_limit, hot_key_min_rows)
+    # Dealt alike, the few sums of hot keys join the others without another shuffle of all.
+    return _gathered(log.join(hot, key, "left_anti"), spec, parts).unionByName(hottest.repartition(parts, *key) if parts else hottest)
+
+
+def _parts(spark: SparkSession, rows: int) -> int | None:
+    """How many parts to deal a log of ``rows`` into, so that each fits in memory; None if Spark's own partitions will do.
+
+    They do while all parts can run at once. Larger logs Spark would deal into partitions of a certain compressed size,
+    which says little about the memory that sorting them takes.
+    """
+    parts = rows // ROWS_PER_TASK + 1
+    return max(parts, int(spark.conf.get("spark.sql.shuffle.partitions"))) if parts > spark.sparkContext.defaultParallelism else None
 
 
 def _latest(spec: TableSpec) -> dict[str, F.Column]:
@@ -79,15 +90,12 @@ def _latest(spec: TableSpec) -> dict[str, F.Column]:
         for c in spec.values}}
 
 
-def _gathered(log: DataFrame, spec: TableSpec, parts: int) -> DataFrame:
-    """The sum of a log whose keys have few changes each: they meet as they are, in one shuffle and one sort.
-
-    A log that needs more than the session's shuffle partitions is dealt into ``parts``, each of which fits in memory.
-    """
+def _gathered(log: DataFrame, spec: TableSpec, parts: int | None) -> DataFrame:
+    """The sum of a log whose keys have few changes each: they meet as they are, in one shuffle and one sort."""
     key, latest = list(spec.key), _latest(spec)
     last_delete = F.max(latest[_LAST_D]).over(Window.partitionBy(*key))
     born = F.when((F.col(OP) == INSERT) & (F.col(_D).isNull() | (F.col(_O) > F.col(_D))), F.struct(_O, *spec.values))
-    if parts > int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    if parts:
         log = log.repartition(parts, *key)
     return log.withColumn(UPDATED, F.when(F.col(OP) == UPDATE, F.col(UPDATED))).withColumn(_D, last_delete).groupBy(*key).agg(
         F.count(F.lit(1)).alias(_N), *[F.max(change).alias(name) for name, change in latest.items()], F.min(born).alias(_BORN))

@@ -25,3 +25,28 @@ def test_changes_are_sorted_only_after_they_are_dealt_out(spark, monkeypatch):
     assert folded.rdd.getNumPartitions() == 21
     assert sorted(apply.apply_changes(replica, log, SPEC).collect()) == gathered == combined_before
     assert 0 < len(gathered) < 41
+
+
+def _log(spark):
+    """400 made-up updates of 41 keys, 31 of which have ten each."""
+    return spark.range(400).select(
+        F.lit("a").alias("_pub"), F.col("id").alias("_seq"), F.lit("U").alias("_op"), F.array(F.lit("n")).alias("_updated"),
+        (F.col("id") % 41).alias("id"), F.lit(None).cast("string").alias("place"), F.col("id").cast("int").alias("n"))
+
+
+def test_parts_of_a_large_log_are_not_merged_by_their_compressed_size(spark, monkeypatch):
+    monkeypatch.setattr(apply, "ROWS_PER_TASK", 20)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        assert apply.fold_changes(_log(spark), SPEC).rdd.getNumPartitions() == 40
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_hot_keys_cost_a_large_log_no_second_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(apply, "ROWS_PER_TASK", 20)
+    replica = spark.range(50).select("id", F.lit("old").alias("place"), F.lit(-1).alias("n"))
+    applied = apply.apply_changes(replica, _log(spark), SPEC, hot_key_min_rows=10)
+    assert applied.rdd.getNumPartitions() == 21
+    assert {r["id"]: r["n"] for r in applied.collect()} == {k: max(range(k, 400, 41)) if k < 41 else -1 for k in range(50)}
