@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from relaytide.sources.storage import COMPRESSION
 from relaytide.spec import PUB, SEQ, TABLE
 
 S, L = T.StringType(), T.LongType()
@@ -37,7 +38,7 @@ def change_dead_letters(rejected_rows: DataFrame, verdicts: DataFrame, batch: in
 
 def write_dead_letters(dead: DataFrame, path: str) -> None:
     """Overwrite only this batch's partition of the dead-letter table."""
-    (dead.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (dead.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
      .partitionBy("batch").parquet(path))
 
 

@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+COMPRESSION = "zstd"  # about a third smaller than Spark's default; replicas and dead letters are written once and kept
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -57,7 +59,7 @@ def write_once(df_or_fn: DataFrame | Callable[[], DataFrame], path: str, partiti
     spark = df.sparkSession
     if is_committed(spark, path):
         return path
-    w = df.write.mode(mode)
+    w = df.write.mode(mode).option("compression", COMPRESSION)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
